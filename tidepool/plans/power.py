@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.functions.dates import parse_day
 from tidepool.operators.resample import resample
 from tidepool.session import job_dir
 from tidepool.sources import store
+from tidepool.sources.csv import read_csv_by_header
 from tidepool.sources.tables import load
 
 MEASURES = ["consumption", "wind", "solar", "wind_solar"]
@@ -68,3 +70,18 @@ def clean_power_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def power_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly(clean(load(spark, folder, "power_daily")))
+
+
+POWER_SCHEMA = T.StructType(
+    [
+        T.StructField("area", T.StringType()),
+        T.StructField("date", T.StringType()),
+        *[T.StructField(m, T.DoubleType()) for m in MEASURES],
+    ]
+)
+
+
+def power_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of daily power CSV exports with the declared schema;
+    files may differ in column order and may carry a saved index column."""
+    return read_csv_by_header(spark, folder, POWER_SCHEMA)

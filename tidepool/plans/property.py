@@ -63,14 +63,27 @@ def extract(properties: DataFrame, transactions: DataFrame, codes: DataFrame, ye
     )
 
 
-def extract_from(spark: SparkSession, folder: str) -> DataFrame:
-    return extract(
+def property_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
         load(spark, folder, "property_records"),
         load(spark, folder, "parcel_transactions"),
         load(spark, folder, "type_codes"),
     )
 
 
+def extract_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract of the tables in ``folder``, saved once per input.
+
+    Cleaning, splitting and exploration all start from the extract; saving
+    it under the shared folder (reused while the input files are unchanged)
+    cuts the lineage every later step would otherwise recompute.
+    """
+    inputs = property_inputs(spark, folder)
+    tag = store.input_fingerprint(*inputs)
+    path = store.save_or_reuse(extract(*inputs), job_dir(spark, "property_extract"), tag)
+    return spark.read.parquet(path)
+
+
 # --- cleaning --------------------------------------------------------------
 
 
@@ -325,9 +338,8 @@ def min_max_scale(df: DataFrame, split_col: str = "split", exclude=("parcelid",)
 
 
 def property_extract_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the extract and save it."""
-    path = store.write_version(extract_from(spark, folder), job_dir(spark, "property_extract"))
-    return spark.read.parquet(path)
+    """Build the extract and save it (reusing the saved copy of this input)."""
+    return extract_from(spark, folder)
 
 
 def cached_extract(spark: SparkSession, folder: str, table: str, refresh: bool = False) -> DataFrame:
@@ -341,7 +353,7 @@ def cached_extract(spark: SparkSession, folder: str, table: str, refresh: bool =
         current = store.latest_version(spark, table)
         if current is not None:
             return spark.read.parquet(current)
-    path = store.write_version(extract_from(spark, folder), table)
+    path = store.write_version(extract(*property_inputs(spark, folder)), table)
     return spark.read.parquet(path)
 
 
@@ -379,7 +391,20 @@ def property_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_from(spark: SparkSession, folder: str) -> DataFrame:
-    return split(features_from(spark, folder))
+    """Featured properties with their split, saved once per input as one
+    table partitioned by split, so reading one split prunes the others."""
+    inputs = property_inputs(spark, folder)
+    tag = store.input_fingerprint(*inputs)
+
+    def build() -> DataFrame:
+        return split(features(clean_basic(extract_from(spark, folder))))
+
+    path = store.build_or_reuse(
+        spark, job_dir(spark, "property_split") + "/splits", tag, build, partition_by=("split",)
+    )
+    saved = spark.read.parquet(path)
+    # Partition columns are read last; restore the split as the last column.
+    return saved.select(*[c for c in saved.columns if c != "split"], "split")
 
 
 def train_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,16 +412,15 @@ def train_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def property_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Split and save train, validate and test (one write, partitioned by
+    """Split and save train, validate and test (one table partitioned by
     split), plus features-without-target and target tables of each."""
     base = job_dir(spark, "property_split")
-    path = store.write_version(split_from(spark, folder), f"{base}/splits", partition_by=("split",))
-    saved = spark.read.parquet(path)
+    saved = split_from(spark, folder)
     x, _ = features_and_target(saved)
     store.write_version(x, f"{base}/features", partition_by=("split",))
     y = saved.select("parcelid", "taxvaluedollarcnt", "split")
     store.write_version(y, f"{base}/target", partition_by=("split",))
-    return saved.select(*split_from(spark, folder).columns)
+    return saved
 
 
 def property_min_max_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.functions.dates import month_end, parse_sale_date, weekday_name
 from tidepool.operators.joins import attach_one_row
+from tidepool.operators.ranks import average_rank
 from tidepool.operators.resample import resample
 from tidepool.operators.topk import best_per_group
 from tidepool.session import job_dir
 from tidepool.sources import feed as feedsrc
 from tidepool.sources import store
+from tidepool.sources.csv import read_csv, write_csv
 from tidepool.sources.tables import load
 
 SALE_COLUMNS = ["sale_id", "item", "store", "sale_amount", "sale_date"]
@@ -370,3 +373,65 @@ def sales_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(
         sales, feedsrc.items_table(feed).select("item_id"), feedsrc.stores_table(feed).select("store_id")
     )
+
+
+# --- saved copies and exports ----------------------------------------------
+
+COMBINED_SCHEMA = (
+    "sale_id bigint, item bigint, store bigint, sale_amount double, sale_date string, "
+    "item_id bigint, item_brand string, item_name string, item_price double, item_upc12 string, "
+    "item_upc14 string, store_id bigint, store_address string, store_zipcode string, "
+    "store_city string, store_state string"
+)
+COMBINED_STRUCT = T.StructType(
+    [
+        T.StructField(n, {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}[t])
+        for n, t in (part.strip().split(" ") for part in COMBINED_SCHEMA.split(","))
+    ]
+)
+CACHE_PARTS = ("items", "stores", "sales")
+
+
+def cached_sources(spark: SparkSession, folder: str, table: str, refresh: bool = False) -> dict[str, DataFrame]:
+    """Items, stores and merged sales served from saved copies under ``table``.
+
+    The three copies are written into one version folder, each by its own
+    Spark write (with its own completion marker), and the version is marked
+    complete only after all three finished. If the newest complete version
+    exists and ``refresh`` is false it is used as saved; otherwise all three
+    are rebuilt, so one incomplete copy always rebuilds the set.
+    """
+    current = None if refresh else store.latest_version(spark, table)
+    if current is not None and not all(store.is_complete(spark, f"{current}/{p}") for p in CACHE_PARTS):
+        current = None
+    if current is None:
+        feed = load(spark, folder, "feed_pages")
+        built = {
+            "items": feedsrc.items_table(feed),
+            "stores": feedsrc.stores_table(feed),
+            "sales": upsert_sales(load(spark, folder, "store_sales"), feedsrc.sales_records(feed)),
+        }
+        current = f"{table.rstrip('/')}/{store.new_version_name()}"
+        for name in CACHE_PARTS:
+            built[name].write.mode("errorifexists").parquet(f"{current}/{name}")
+        store.write_marker(spark, f"{current}/{store.MARKER}")
+    return {name: spark.read.parquet(f"{current}/{name}") for name in CACHE_PARTS}
+
+
+def retail_cache_job(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
+    """The combined sales computed from the saved copies."""
+    parts = cached_sources(spark, folder, job_dir(spark, "retail_cache"), refresh=refresh)
+    return combine(parts["sales"], parts["items"], parts["stores"])
+
+
+def combined_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the combined sales as headered CSV and return them read back
+    with the declared schema."""
+    path = write_csv(combined_from(spark, folder), job_dir(spark, "combined_csv_export"))
+    return read_csv(spark, path, COMBINED_STRUCT)
+
+
+def average_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Average rank of every merged sale by units sold (nulls get no rank)."""
+    sales = merged_sales(spark, folder).select("sale_id", "sale_amount")
+    return average_rank(sales, "sale_amount").select("sale_id", "sale_amount", "rank")

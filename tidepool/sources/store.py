@@ -47,17 +47,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     )
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the data files of a folder (hidden files left out)."""
+def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
+    """Full paths of the data files under a folder; hidden files and folders
+    (names starting with '.' or '_') are left out."""
     fs, hpath = _path(spark, path)
+    root = fs.makeQualified(hpath).toString().rstrip("/")
     out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith((".", "_")):
-            out.append(st.getPath().toString())
+    it = fs.listFiles(hpath, recursive)
+    while it.hasNext():
+        full = it.next().getPath().toString()
+        rel = full[len(root):].lstrip("/")
+        if not any(part.startswith((".", "_")) for part in rel.split("/")):
+            out.append(full)
     return sorted(out)
 
 
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (used to order files for a stream)."""
+    fs, hpath = _path(spark, path)
+    fs.setTimes(hpath, int(millis), -1)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file; used to record a committed step."""
     fs, hpath = _path(spark, path)
@@ -138,8 +148,14 @@ def input_fingerprint(*frames: DataFrame) -> str:
 def save_or_reuse(df: DataFrame, table: str, fingerprint: str, **kw) -> str:
     """Write ``df`` as a new version unless the newest complete version was
     made from the same input; return the path of the version to read."""
-    spark = df.sparkSession
+    return build_or_reuse(df.sparkSession, table, fingerprint, lambda: df, **kw)
+
+
+def build_or_reuse(spark: SparkSession, table: str, fingerprint: str, build, **kw) -> str:
+    """Like :func:`save_or_reuse`, but ``build()`` (which may run actions,
+    such as the counts behind data-dependent schemas) is only called when no
+    complete version of the same input exists."""
     current = latest_version(spark, table)
     if current is not None and current.endswith(f"-{fingerprint}"):
         return current
-    return write_version(df, table, tag=fingerprint, **kw)
+    return write_version(build(), table, tag=fingerprint, **kw)
