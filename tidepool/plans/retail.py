@@ -435,3 +435,189 @@ def average_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     """Average rank of every merged sale by units sold (nulls get no rank)."""
     sales = merged_sales(spark, folder).select("sale_id", "sale_amount")
     return average_rank(sales, "sale_amount").select("sale_id", "sale_amount", "rank")
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+# Plain SQL statements of the same results over the landed tables registered
+# as views under their names; tests compare the jobs above with them.
+
+
+def _feed_records_sql(entity: str, record_type: str) -> str:
+    """CTEs <entity>_fetches, <entity>_chosen and <entity>_records."""
+    structure = '{"payload":{"page":"BIGINT","max_page":"BIGINT","' + entity + '":[' + record_type + "]}}"
+    return f"""
+{entity}_fetches AS (
+  SELECT fetch_id, page, fetched_at, http_status,
+         CASE WHEN body IS NOT NULL AND json_valid(body)
+              THEN json_transform(body, '{structure}') END AS j
+  FROM feed_pages WHERE entity = '{entity}'
+),
+{entity}_chosen AS (
+  SELECT * FROM {entity}_fetches
+  WHERE http_status = 200 AND j.payload.page = page AND j.payload.{entity} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY page ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+{entity}_records AS (
+  SELECT page, fetched_at, unnest(j.payload.{entity}) AS r,
+         generate_subscripts(j.payload.{entity}, 1) - 1 AS position
+  FROM {entity}_chosen
+)"""
+
+
+_ITEM_TYPE = (
+    '{"item_id":"BIGINT","item_brand":"VARCHAR","item_name":"VARCHAR","item_price":"DOUBLE",'
+    '"item_upc12":"VARCHAR","item_upc14":"VARCHAR"}'
+)
+_STORE_TYPE = (
+    '{"store_id":"BIGINT","store_address":"VARCHAR","store_zipcode":"VARCHAR",'
+    '"store_city":"VARCHAR","store_state":"VARCHAR"}'
+)
+_SALE_TYPE = '{"sale_id":"BIGINT","item":"BIGINT","store":"BIGINT","sale_amount":"DOUBLE","sale_date":"VARCHAR"}'
+
+FEED_CTES_SQL = (
+    "WITH"
+    + _feed_records_sql("items", _ITEM_TYPE)
+    + ","
+    + _feed_records_sql("stores", _STORE_TYPE)
+    + ","
+    + _feed_records_sql("sales", _SALE_TYPE)
+    + """,
+items AS (
+  SELECT r.item_id, r.item_brand, r.item_name, r.item_price, r.item_upc12, r.item_upc14
+  FROM items_records WHERE r.item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY r.item_id ORDER BY page DESC, position DESC) = 1
+),
+stores AS (
+  SELECT r.store_id, r.store_address, r.store_zipcode, r.store_city, r.store_state
+  FROM stores_records WHERE r.store_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY r.store_id ORDER BY page DESC, position DESC) = 1
+),
+feed_sales AS (
+  SELECT r.sale_id, r.item, r.store, r.sale_amount, r.sale_date, page, position, fetched_at
+  FROM sales_records
+),
+merged AS (
+  SELECT sale_id, item, store, sale_amount, sale_date,
+         CASE WHEN src = 1 THEN 'feed' ELSE 'log' END AS source
+  FROM (
+    SELECT sale_id, item, store, sale_amount, sale_date, 0 AS src,
+           NULL::TIMESTAMP AS fetched_at, NULL::BIGINT AS page, NULL::BIGINT AS position
+    FROM store_sales
+    UNION ALL
+    SELECT sale_id, item, store, sale_amount, sale_date, 1, fetched_at, page, position FROM feed_sales
+  )
+  QUALIFY row_number() OVER (
+    PARTITION BY sale_id ORDER BY src DESC, fetched_at DESC NULLS LAST, page DESC NULLS LAST,
+             position DESC NULLS LAST) = 1
+),
+combined AS (
+  SELECT m.sale_id, m.item, m.store, m.sale_amount, m.sale_date,
+         i.item_id, i.item_brand, i.item_name, i.item_price, i.item_upc12, i.item_upc14,
+         s.store_id, s.store_address, s.store_zipcode, s.store_city, s.store_state
+  FROM merged m LEFT JOIN items i ON m.item = i.item_id LEFT JOIN stores s ON m.store = s.store_id
+),
+parsed AS (
+  SELECT *, coalesce(
+      CASE WHEN regexp_matches(trim(sale_date),
+                 '^[A-Za-z]{3}, [0-9]{2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT$')
+           THEN try_strptime(substr(trim(sale_date), 6), '%d %b %Y %H:%M:%S GMT') END,
+      CASE WHEN regexp_matches(trim(sale_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           THEN try_strptime(trim(sale_date), '%Y-%m-%d') END) AS ts
+  FROM combined
+),
+clean AS (
+  SELECT store_id, item_id, sale_id, ts AS sale_date, sale_amount, item_price,
+         sale_amount * item_price AS sales_total, month(ts) AS month, dayname(ts) AS day_of_week
+  FROM parsed WHERE ts IS NOT NULL
+)
+"""
+)
+
+MONTHLY_SALES_TOTAL_SQL = (
+    FEED_CTES_SQL
+    + """,
+months AS (
+  SELECT last_day(m::DATE) AS period
+  FROM (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM clean),
+       generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH) AS g(m)
+),
+agg AS (
+  SELECT last_day(sale_date::DATE) AS period, sum(sales_total) AS total,
+         sum(sale_amount) AS units, count(*) AS sales
+  FROM clean GROUP BY 1
+)
+SELECT months.period, coalesce(total, 0) AS total, coalesce(units, 0) AS units,
+       coalesce(sales, 0) AS sales
+FROM months LEFT JOIN agg USING (period)
+"""
+)
+
+SALES_LOG_UPSERT_SQL = FEED_CTES_SQL + "SELECT * FROM merged"
+
+RETAIL_COMBINED_SQL = FEED_CTES_SQL + "SELECT * FROM combined"
+
+STORE_WEEKDAY_PROFILE_SQL = (
+    FEED_CTES_SQL
+    + """
+SELECT day_of_week, count(*) AS sales, coalesce(sum(sale_amount), 0) AS units,
+       coalesce(sum(sales_total), 0) AS value, avg(sale_amount) AS mean_amount
+FROM clean GROUP BY day_of_week
+"""
+)
+
+STORE_BEST_MONTH_SQL = (
+    FEED_CTES_SQL
+    + """,
+monthly AS (
+  SELECT store_id, last_day(sale_date::DATE) AS period, sum(sales_total) AS value
+  FROM clean WHERE store_id IS NOT NULL GROUP BY 1, 2 HAVING sum(sales_total) IS NOT NULL
+)
+SELECT store_id, period AS best_month, value, months FROM (
+  SELECT *, count(*) OVER (PARTITION BY store_id) AS months,
+         row_number() OVER (PARTITION BY store_id ORDER BY value DESC, period) AS rn
+  FROM monthly)
+WHERE rn = 1
+"""
+)
+
+FEED_PAGE_AUDIT_SQL = (
+    "WITH"
+    + _feed_records_sql("items", _ITEM_TYPE)
+    + ","
+    + _feed_records_sql("stores", _STORE_TYPE)
+    + ","
+    + _feed_records_sql("sales", _SALE_TYPE)
+    + """,
+fetches AS (
+  SELECT 'items' AS entity, fetch_id, page, fetched_at, http_status,
+         j.payload.page AS pp, j.payload.max_page AS max_page, len(j.payload.items) AS n FROM items_fetches
+  UNION ALL
+  SELECT 'stores', fetch_id, page, fetched_at, http_status, j.payload.page, j.payload.max_page,
+         len(j.payload.stores) FROM stores_fetches
+  UNION ALL
+  SELECT 'sales', fetch_id, page, fetched_at, http_status, j.payload.page, j.payload.max_page,
+         len(j.payload.sales) FROM sales_fetches
+),
+marked AS (
+  SELECT *, (http_status = 200 AND pp = page AND n IS NOT NULL) IS TRUE AS usable FROM fetches
+),
+per_page AS (
+  SELECT entity, page, count(*) AS fetches,
+         arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (WHERE usable) AS chosen_fetch_id,
+         arg_max(n, (fetched_at, fetch_id)) FILTER (WHERE usable) AS records
+  FROM marked GROUP BY entity, page
+),
+limits AS (
+  SELECT entity, max(max_page) AS max_page FROM marked WHERE usable GROUP BY entity
+),
+expected AS (
+  SELECT entity, g.page FROM limits, generate_series(1, max_page) AS g(page)
+)
+SELECT entity, page, fetches, chosen_fetch_id, records,
+       CASE WHEN chosen_fetch_id IS NOT NULL THEN 'ok' ELSE 'unusable' END AS status
+FROM per_page
+UNION ALL
+SELECT e.entity, e.page, 0, NULL, NULL, 'missing'
+FROM expected e ANTI JOIN per_page p ON e.entity = p.entity AND e.page = p.page
+"""
+)

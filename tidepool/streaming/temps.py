@@ -83,12 +83,15 @@ def hourly_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     long, so a reading observed up to ``lateness`` before it arrives still
     updates its hour.
     """
+    # Watermarks need a zoned timestamp; with the session in UTC the cast
+    # keeps the wall-clock value.
     readings = (
         stream.withColumn("temp", null_if_nan(F.col("temp")))
-        .withWatermark("observed_at", lateness)
+        .withColumn("_event", F.col("observed_at").cast("timestamp"))
+        .withWatermark("_event", lateness)
         .dropDuplicatesWithinWatermark(["reading_id"])
     )
-    hour = F.window("observed_at", "1 hour")
+    hour = F.window("_event", "1 hour")
     return readings.groupBy("station_id", hour.alias("w")).agg(
         F.count("temp").alias("n"),
         F.min("temp").alias("temp_min"),
