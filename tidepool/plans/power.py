@@ -85,3 +85,40 @@ def power_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of daily power CSV exports with the declared schema;
     files may differ in column order and may carry a saved index column."""
     return read_csv_by_header(spark, folder, POWER_SCHEMA)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+_PARSED_POWER = """parsed AS (
+  SELECT *, coalesce(
+      CASE WHEN regexp_matches(trim(date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           THEN try_strptime(trim(date), '%Y-%m-%d') END,
+      CASE WHEN regexp_matches(trim(date), '^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$')
+           THEN try_strptime(trim(date), '%b %d %Y') END)::DATE AS day
+  FROM power_daily
+)"""
+
+CLEAN_POWER_SQL = f"""
+WITH {_PARSED_POWER}
+SELECT area, day AS date, month(day)::INT AS month, year(day)::INT AS year,
+       coalesce(consumption, 0) AS consumption, coalesce(wind, 0) AS wind,
+       coalesce(solar, 0) AS solar, coalesce(wind_solar, 0) AS wind_solar
+FROM parsed WHERE day IS NOT NULL
+"""
+
+POWER_MONTHLY_SQL = f"""
+WITH clean AS (SELECT DISTINCT * FROM ({CLEAN_POWER_SQL})),
+monthly AS (
+  SELECT area, last_day(date) AS period, count(*) AS days, sum(consumption) AS consumption_sum,
+         sum(wind) AS wind_sum, sum(solar) AS solar_sum, avg(consumption) AS consumption_mean
+  FROM clean GROUP BY 1, 2
+),
+spine AS (
+  SELECT area, last_day(g.m::DATE) AS period
+  FROM (SELECT area, min(period) AS lo, max(period) AS hi FROM monthly GROUP BY 1),
+       generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH) AS g(m)
+)
+SELECT area, period, coalesce(days, 0) AS days, coalesce(consumption_sum, 0) AS consumption_sum,
+       coalesce(wind_sum, 0) AS wind_sum, coalesce(solar_sum, 0) AS solar_sum, consumption_mean
+FROM spine LEFT JOIN monthly USING (area, period)
+"""

@@ -157,3 +157,81 @@ def approx_monthly_temp_median_job(spark: SparkSession, folder: str) -> DataFram
 
 def station_latest_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     return latest_readings(readings(spark, folder))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+_READINGS = """readings AS (
+  SELECT reading_id, station_id, observed_at,
+         CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temp, received_at
+  FROM sensor_temps
+  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at) = 1
+)"""
+
+DAILY_TEMP_SUMMARY_SQL = f"""
+WITH {_READINGS},
+daily AS (
+  SELECT station_id, observed_at::DATE AS day, count(temp) AS n, min(temp) AS temp_min,
+         max(temp) AS temp_max, avg(temp) AS temp_mean
+  FROM readings GROUP BY 1, 2
+),
+spine AS (
+  SELECT station_id, g.d::DATE AS day
+  FROM (SELECT station_id, min(day) AS lo, max(day) AS hi FROM daily GROUP BY 1),
+       generate_series(lo, hi, INTERVAL 1 DAY) AS g(d)
+)
+SELECT station_id, day, coalesce(n, 0) AS n, temp_min, temp_max, temp_mean
+FROM spine LEFT JOIN daily USING (station_id, day)
+"""
+
+MONTHLY_TEMP_EXTREMES_SQL = f"""
+WITH {_READINGS},
+monthly AS (
+  SELECT station_id, last_day(observed_at::DATE) AS period, avg(temp) AS mean
+  FROM readings WHERE temp IS NOT NULL GROUP BY 1, 2
+),
+cold AS (
+  SELECT station_id, period AS coldest_month, mean AS coldest_mean FROM monthly
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY mean, period) = 1
+),
+warm AS (
+  SELECT station_id, period AS warmest_month, mean AS warmest_mean FROM monthly
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY mean DESC, period) = 1
+)
+SELECT * FROM cold JOIN warm USING (station_id)
+"""
+
+DAILY_RANGE_BY_MONTH_SQL = f"""
+WITH {_READINGS},
+daily AS (
+  SELECT station_id, observed_at::DATE AS day, max(temp) - min(temp) AS range
+  FROM readings GROUP BY 1, 2
+),
+monthly AS (
+  SELECT station_id, last_day(day) AS period, count(range) AS days, avg(range) AS mean_range
+  FROM daily GROUP BY 1, 2
+),
+spine AS (
+  SELECT station_id, last_day(g.m::DATE) AS period
+  FROM (SELECT station_id, min(period) AS lo, max(period) AS hi FROM monthly GROUP BY 1),
+       generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH) AS g(m)
+),
+filled AS (
+  SELECT station_id, period, coalesce(days, 0) AS days, mean_range
+  FROM spine LEFT JOIN monthly USING (station_id, period)
+),
+best AS (
+  SELECT station_id, period AS best FROM filled WHERE mean_range IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY mean_range DESC, period) = 1
+)
+SELECT f.station_id, f.period, f.days, f.mean_range, coalesce(f.period = b.best, false) AS widest
+FROM filled f LEFT JOIN best b USING (station_id)
+"""
+
+STATION_LATEST_READINGS_SQL = f"""
+WITH {_READINGS}
+SELECT station_id, pos::INT AS pos, reading_id, observed_at, temp FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY observed_at DESC, reading_id DESC) AS pos
+  FROM readings)
+WHERE pos <= 5
+"""

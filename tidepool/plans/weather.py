@@ -130,3 +130,73 @@ def seasonal_precip_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_value_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return value_counts(load(spark, folder, "daily_weather"))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+_REPORTS = "reports AS (SELECT DISTINCT * FROM daily_weather)"
+
+WEATHER_MONTHLY_EXTREMES_SQL = f"""
+WITH {_REPORTS},
+monthly AS (
+  SELECT station_id, last_day(date::DATE) AS period, sum(precipitation) AS precipitation_sum,
+         avg(wind) AS wind_mean
+  FROM reports GROUP BY 1, 2
+),
+wet AS (
+  SELECT station_id, period AS wettest_month, precipitation_sum FROM monthly
+  WHERE precipitation_sum IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY precipitation_sum DESC, period) = 1
+),
+windy AS (
+  SELECT station_id, period AS windiest_month, wind_mean FROM monthly WHERE wind_mean IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY wind_mean DESC, period) = 1
+)
+SELECT s.station_id, wettest_month, precipitation_sum, windiest_month, wind_mean
+FROM (SELECT DISTINCT station_id FROM reports) s
+LEFT JOIN wet USING (station_id) LEFT JOIN windy USING (station_id)
+"""
+
+SUNNIEST_YEAR_SQL = f"""
+WITH {_REPORTS}
+SELECT station_id, year, sun_days FROM (
+  SELECT station_id, year(date)::INT AS year, count(*) AS sun_days FROM reports
+  WHERE lower(trim(weather)) = 'sun' GROUP BY 1, 2)
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY sun_days DESC, year) = 1
+"""
+
+RAIN_DAYS_PER_MONTH_SQL = f"""
+WITH {_REPORTS},
+rainy AS (SELECT DISTINCT station_id FROM reports WHERE lower(trim(weather)) = 'rain'),
+monthly AS (
+  SELECT station_id, last_day(date::DATE) AS period,
+         count(*) FILTER (WHERE lower(trim(weather)) = 'rain') AS rain_days, count(*) AS reports
+  FROM reports WHERE station_id IN (SELECT station_id FROM rainy) GROUP BY 1, 2
+),
+spine AS (
+  SELECT station_id, last_day(g.m::DATE) AS period
+  FROM (SELECT station_id, min(period) AS lo, max(period) AS hi FROM monthly GROUP BY 1),
+       generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH) AS g(m)
+)
+SELECT station_id, period, coalesce(rain_days, 0) AS rain_days, coalesce(reports, 0) AS reports
+FROM spine LEFT JOIN monthly USING (station_id, period)
+"""
+
+RAIN_DAY_RATE_BY_MONTH_SQL = f"""
+WITH {_REPORTS}
+SELECT month(date)::INT AS month, count(*) AS days,
+       count(*) FILTER (WHERE precipitation > 0) AS wet_days,
+       count(*) FILTER (WHERE precipitation > 0) / count(*) AS share
+FROM reports WHERE precipitation IS NOT NULL GROUP BY 1
+"""
+
+SEASONAL_PRECIP_PROFILE_SQL = f"""
+WITH {_REPORTS}
+SELECT month(date)::INT AS month, sum(precipitation) AS precipitation_sum,
+       avg(precipitation) AS precipitation_mean, count(*) AS days
+FROM reports WHERE precipitation IS NOT NULL GROUP BY 1
+"""
+
+WEATHER_VALUE_COUNTS_SQL = """
+SELECT weather, count(*) AS count FROM daily_weather WHERE weather IS NOT NULL GROUP BY 1
+"""
