@@ -54,3 +54,92 @@ def approx_value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_distinct_profile(load(spark, folder, "store_sales"))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+# Columns of the landed property table; the two text columns are listed apart.
+PROPERTY_TEXT_COLUMNS = ["propertycountylandusecode", "propertyzoningdesc"]
+PROPERTY_COLUMNS = [
+    "id", "parcelid", "airconditioningtypeid", "architecturalstyletypeid", "basementsqft",
+    "bathroomcnt", "bedroomcnt", "buildingclasstypeid", "buildingqualitytypeid", "calculatedbathnbr",
+    "calculatedfinishedsquarefeet", "finishedsquarefeet12", "fips", "fireplacecnt", "fullbathcnt",
+    "garagecarcnt", "heatingorsystemtypeid", "latitude", "longitude", "lotsizesquarefeet", "poolcnt",
+    "propertycountylandusecode", "propertylandusetypeid", "propertyzoningdesc",
+    "rawcensustractandblock", "regionidcity", "regionidcounty", "regionidzip", "roomcnt",
+    "storytypeid", "threequarterbathnbr", "typeconstructiontypeid", "unitcnt", "yearbuilt",
+    "numberofstories", "structuretaxvaluedollarcnt", "taxvaluedollarcnt", "assessmentyear",
+    "landtaxvaluedollarcnt", "taxamount", "censustractandblock",
+]
+_NUMERIC = [c for c in PROPERTY_COLUMNS if c not in PROPERTY_TEXT_COLUMNS]
+_DOUBLES = [c for c in _NUMERIC if c not in ("id", "parcelid")]
+
+
+def _type_of(c: str) -> str:
+    return "string" if c in PROPERTY_TEXT_COLUMNS else "bigint" if c in ("id", "parcelid") else "double"
+
+
+NULLS_BY_COL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL OR isnan({c}::DOUBLE) IS TRUE) AS number_missing_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}::DOUBLE) IS TRUE) / count(*) AS percent_rows_missing "
+    "FROM property_records"
+    if c not in PROPERTY_TEXT_COLUMNS
+    else f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL) AS number_missing_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) / count(*) AS percent_rows_missing FROM property_records"
+    for c in PROPERTY_COLUMNS
+)
+
+COLS_MISSING_SQL = (
+    "SELECT num_cols_missing::INT AS num_cols_missing, count(*) AS num_rows, "
+    f"num_cols_missing / {len(PROPERTY_COLUMNS)} AS pct_cols_missing FROM (SELECT "
+    + " + ".join(f"({c} IS NULL)::INT" for c in PROPERTY_COLUMNS)
+    + " AS num_cols_missing FROM property_records) GROUP BY num_cols_missing"
+)
+
+MISSING_ZERO_VALUES_TABLE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column, {"count(*) FILTER (WHERE " + c + " = 0)" if c not in PROPERTY_TEXT_COLUMNS else "0::BIGINT"} AS zero_values,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 1) AS pct_null,
+       {"count(*) FILTER (WHERE " + c + " = 0)" if c not in PROPERTY_TEXT_COLUMNS else "0"} + count(*) FILTER (WHERE {c} IS NULL) AS total_zero_null,
+       round_even(100.0 * ({"count(*) FILTER (WHERE " + c + " = 0)" if c not in PROPERTY_TEXT_COLUMNS else "0"} + count(*) FILTER (WHERE {c} IS NULL)) / count(*), 1) AS pct_zero_null,
+       '{_type_of(c)}' AS data_type
+FROM property_records"""
+    for c in PROPERTY_COLUMNS
+)
+
+COUNT_VALUES_SQL = " UNION ALL ".join(
+    (
+        f"SELECT '{c}' AS column, {c} AS value_text, NULL::DOUBLE AS value_num, count(*) AS count "
+        f"FROM property_records WHERE {c} IS NOT NULL GROUP BY {c}"
+    )
+    if c in PROPERTY_TEXT_COLUMNS
+    else (
+        f"SELECT '{c}' AS column, NULL::VARCHAR AS value_text, {c}::DOUBLE AS value_num, count(*) AS count "
+        f"FROM property_records WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE) GROUP BY {c}"
+    )
+    for c in PROPERTY_COLUMNS
+    if c not in ("id", "parcelid")
+)
+
+IQR_BOUNDS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column, count({c}) AS n, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3,
+       quantile_cont({c}, 0.75) + 1.5 * (quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)) AS upper,
+       quantile_cont({c}, 0.25) - 1.5 * (quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)) AS lower
+FROM property_records"""
+    for c in _DOUBLES
+)
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    (
+        f"""SELECT '{c}' AS column, '{_type_of(c)}' AS data_type, count(*) AS rows, count({c}) AS non_null,
+       count(DISTINCT {c}) AS distinct, avg({c}) AS mean, stddev_samp({c}) AS std, min({c})::DOUBLE AS min,
+       quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q3,
+       max({c})::DOUBLE AS max FROM property_records"""
+    )
+    if c not in PROPERTY_TEXT_COLUMNS
+    else (
+        f"""SELECT '{c}', 'string', count(*), count({c}), count(DISTINCT {c}), NULL::DOUBLE, NULL::DOUBLE,
+       NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM property_records"""
+    )
+    for c in PROPERTY_COLUMNS
+)

@@ -427,3 +427,123 @@ def property_min_max_job(spark: SparkSession, folder: str) -> DataFrame:
     scaled, stats = min_max_scale(split_from(spark, folder))
     store.write_version(stats, job_dir(spark, "property_min_max") + "/train_min_max")
     return scaled
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+EXTRACT_SQL_CTE = """extract AS (
+  WITH sales AS (
+    SELECT parcelid, logerror, max(transactiondate) AS transactiondate
+    FROM parcel_transactions GROUP BY parcelid, logerror
+  )
+  SELECT p.*, s.logerror, s.transactiondate,
+    (SELECT description FROM type_codes t WHERE t.kind = 'airconditioning' AND t.type_id = p.airconditioningtypeid) AS airconditioningdesc,
+    (SELECT description FROM type_codes t WHERE t.kind = 'architecturalstyle' AND t.type_id = p.architecturalstyletypeid) AS architecturalstyledesc,
+    (SELECT description FROM type_codes t WHERE t.kind = 'buildingclass' AND t.type_id = p.buildingclasstypeid) AS buildingclassdesc,
+    (SELECT description FROM type_codes t WHERE t.kind = 'heatingorsystem' AND t.type_id = p.heatingorsystemtypeid) AS heatingorsystemdesc,
+    (SELECT description FROM type_codes t WHERE t.kind = 'propertylanduse' AND t.type_id = p.propertylandusetypeid) AS propertylandusedesc,
+    (SELECT description FROM type_codes t WHERE t.kind = 'story' AND t.type_id = p.storytypeid) AS storydesc,
+    (SELECT description FROM type_codes t WHERE t.kind = 'typeconstruction' AND t.type_id = p.typeconstructiontypeid) AS typeconstructiondesc
+  FROM property_records p JOIN sales s USING (parcelid)
+  WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL AND s.transactiondate LIKE '2017%'
+)"""
+
+PROPERTY_EXTRACT_SQL = f"WITH {EXTRACT_SQL_CTE} SELECT * FROM extract"
+
+LOGERROR_QUARTILES_SQL = f"""
+WITH {EXTRACT_SQL_CTE},
+edges AS (
+  SELECT quantile_cont(logerror, 0.25) AS e1, quantile_cont(logerror, 0.5) AS e2,
+         quantile_cont(logerror, 0.75) AS e3 FROM extract
+)
+SELECT id, logerror,
+       CASE WHEN logerror <= e1 THEN 'q1' WHEN logerror <= e2 THEN 'q2'
+            WHEN logerror <= e3 THEN 'q3' ELSE 'q4' END AS logerror_quartiles
+FROM extract, edges
+"""
+
+# The basic cleaner's result at the documented null shares, where the
+# null rule keeps exactly these columns of the extract.
+_BASIC_KEPT = [
+    "parcelid", "bathroomcnt", "bedroomcnt", "buildingqualitytypeid", "calculatedfinishedsquarefeet",
+    "fips", "latitude", "longitude", "lotsizesquarefeet", "rawcensustractandblock", "regionidcity",
+    "regionidcounty", "regionidzip", "roomcnt", "unitcnt", "yearbuilt", "structuretaxvaluedollarcnt",
+    "taxvaluedollarcnt", "assessmentyear", "landtaxvaluedollarcnt", "taxamount", "logerror",
+    "transactiondate", "heatingorsystemdesc",
+]
+_BASIC_ALL_KEPT = _BASIC_KEPT + [
+    "id", "calculatedbathnbr", "finishedsquarefeet12", "fullbathcnt", "heatingorsystemtypeid",
+    "propertycountylandusecode", "propertylandusetypeid", "propertyzoningdesc",
+    "censustractandblock", "propertylandusedesc",
+]
+_BASIC_NONNULL = " + ".join(f"({c} IS NOT NULL)::INT" for c in _BASIC_ALL_KEPT)
+
+CLEAN_BASIC_SQL_CTE = f"""filtered AS (
+  SELECT * FROM extract
+  WHERE propertylandusetypeid IN (261, 262, 263, 264, 266, 268, 273, 276, 279)
+    AND bedroomcnt > 0 AND bathroomcnt > 0 AND (unitcnt <= 1 OR unitcnt IS NULL)
+    AND calculatedfinishedsquarefeet > 350
+),
+dense AS (
+  SELECT * FROM filtered WHERE {_BASIC_NONNULL} >= round_even({0.70 * len(_BASIC_ALL_KEPT)}, 0)
+),
+clean_basic AS (
+  SELECT parcelid, bathroomcnt, bedroomcnt, coalesce(buildingqualitytypeid, 6.0) AS buildingqualitytypeid,
+         calculatedfinishedsquarefeet, fips, latitude, longitude,
+         coalesce(lotsizesquarefeet, 7313) AS lotsizesquarefeet, rawcensustractandblock, regionidcity,
+         regionidcounty, regionidzip, roomcnt, coalesce(unitcnt, 1) AS unitcnt, yearbuilt,
+         structuretaxvaluedollarcnt, taxvaluedollarcnt, assessmentyear, landtaxvaluedollarcnt,
+         taxamount, logerror, transactiondate, coalesce(heatingorsystemdesc, 'None') AS heatingorsystemdesc,
+         CASE WHEN fips = 6037 THEN 'Los_Angeles' WHEN fips = 6059 THEN 'Orange' ELSE 'Ventura' END AS county
+  FROM dense
+  WHERE taxvaluedollarcnt < 5000000
+)"""
+
+_BASIC_COLUMNS = _BASIC_KEPT + ["county"]
+PROPERTY_CLEAN_BASIC_SQL = f"""
+WITH {EXTRACT_SQL_CTE}, {CLEAN_BASIC_SQL_CTE}
+SELECT * FROM clean_basic WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _BASIC_COLUMNS)}
+"""
+
+
+def _bin_sql(x: str, edges, labels) -> str:
+    whens = " ".join(
+        f"WHEN {x} > {lo} AND {x} <= {hi} THEN {float(lab)}" for lo, hi, lab in zip(edges[:-1], edges[1:], labels)
+    )
+    return f"CASE {whens} END"
+
+
+FEATURES_SQL_CTE = f"""features AS (
+  SELECT *,
+    2017 - yearbuilt AS age,
+    {_bin_sql("(2017 - yearbuilt)", AGE_EDGES, AGE_LABELS)} AS age_bin,
+    lotsizesquarefeet / 43560 AS acres,
+    {_bin_sql("(lotsizesquarefeet / 43560)", ACRES_EDGES, TENTHS)} AS acres_bin,
+    {_bin_sql("calculatedfinishedsquarefeet", SQFT_EDGES, TENTHS)} AS sqft_bin,
+    CASE WHEN calculatedfinishedsquarefeet <> 0 THEN structuretaxvaluedollarcnt / calculatedfinishedsquarefeet END
+      AS structure_dollar_per_sqft,
+    {_bin_sql("(CASE WHEN calculatedfinishedsquarefeet <> 0 THEN structuretaxvaluedollarcnt / calculatedfinishedsquarefeet END)", STRUCTURE_DOLLAR_EDGES, TENTHS)}
+      AS structure_dollar_sqft_bin,
+    CASE WHEN lotsizesquarefeet <> 0 THEN landtaxvaluedollarcnt / lotsizesquarefeet END AS land_dollar_per_sqft,
+    {_bin_sql("(CASE WHEN lotsizesquarefeet <> 0 THEN landtaxvaluedollarcnt / lotsizesquarefeet END)", LOT_DOLLAR_EDGES, TENTHS)}
+      AS lot_dollar_sqft_bin,
+    CASE WHEN bedroomcnt <> 0 THEN bathroomcnt / bedroomcnt END AS bath_bed_ratio,
+    CASE WHEN regionidcity = 12447 THEN 1 ELSE 0 END::INT AS cola
+  FROM ({PROPERTY_CLEAN_BASIC_SQL.replace("WITH " + EXTRACT_SQL_CTE + ", " + CLEAN_BASIC_SQL_CTE, "")})
+)"""
+
+PROPERTY_FEATURES_SQL = f"""
+WITH {EXTRACT_SQL_CTE}, {CLEAN_BASIC_SQL_CTE}, {FEATURES_SQL_CTE}
+SELECT * FROM features
+"""
+
+PROPERTY_SPLIT_SQL = f"""
+WITH {EXTRACT_SQL_CTE}, {CLEAN_BASIC_SQL_CTE}, {FEATURES_SQL_CTE},
+hashed AS (
+  SELECT *, ('0x' || substr(md5('3210:' || parcelid::VARCHAR), 1, 15))::UBIGINT::HUGEINT AS h FROM features
+)
+SELECT * EXCLUDE (h),
+  CASE WHEN h * 25 < 14 * (16::HUGEINT ** 15) THEN 'train'
+       WHEN h * 5 < 4 * (16::HUGEINT ** 15) THEN 'validate' ELSE 'test' END AS split
+FROM hashed
+"""
