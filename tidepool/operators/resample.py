@@ -6,9 +6,9 @@ a day by its date, a month by its last day and a year by 31 December. With
 row; sums and counts of an empty period are 0 and other aggregates are null.
 
 The plan is one hash aggregation (partial aggregation runs before the shuffle,
-so a hot key is combined map-side) plus a spine of periods built per series
-with ``sequence`` and left-joined to it. The spine grows with the time span of
-a series, never with its row count.
+so a hot key is combined map-side) followed by one window over the aggregated
+rows that emits each row's trailing empty periods with ``sequence``. The extra
+rows grow with the time span of a series, never with its row count.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidepool.functions.dates import month_end, year_end
 
@@ -34,18 +35,24 @@ def period_label(ts: Column, freq: str) -> Column:
     raise ValueError(f"unknown frequency {freq!r}; use 'D', 'M' or 'Y'")
 
 
-def _spine(keys: DataFrame, by: Sequence[str], freq: str, period: str) -> DataFrame:
-    lo, hi = F.col("_lo"), F.col("_hi")
+def _step(freq: str) -> Column:
+    return F.expr({"D": "INTERVAL 1 DAY", "M": "INTERVAL 1 MONTH", "Y": "INTERVAL 1 YEAR"}[freq])
+
+
+def _period_start(label: Column, freq: str) -> Column:
+    """First day of the period a label names (labels are days, month ends or
+    year ends)."""
     if freq == "D":
-        seq = F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))
-        label = F.col("_p")
-    elif freq == "M":
-        seq = F.sequence(F.trunc(lo, "MM"), F.trunc(hi, "MM"), F.expr("INTERVAL 1 MONTH"))
-        label = F.last_day(F.col("_p"))
-    else:
-        seq = F.sequence(F.trunc(lo, "YYYY"), F.trunc(hi, "YYYY"), F.expr("INTERVAL 1 YEAR"))
-        label = F.make_date(F.year(F.col("_p")), F.lit(12), F.lit(31))
-    return keys.select(*by, F.explode(seq).alias("_p")).select(*by, label.alias(period))
+        return label
+    return F.trunc(label, "MM" if freq == "M" else "YYYY")
+
+
+def _label_of_start(start: Column, freq: str) -> Column:
+    if freq == "D":
+        return start
+    if freq == "M":
+        return F.last_day(start)
+    return F.make_date(F.year(start), F.lit(12), F.lit(31))
 
 
 def resample(
@@ -71,14 +78,32 @@ def resample(
     agg_exprs = [expr.alias(name) for name, expr in aggs.items()]
     if not dense:
         return labelled.groupBy(*by, period).agg(*agg_exprs)
-    # One aggregation yields both the per-period values and, per series, the
-    # first and last period for the spine.
+    # Gaps are filled from the aggregated rows alone: each row also emits the
+    # empty periods up to the next non-empty period of its series, found with
+    # ``lead`` over the series. The input is read once, and the window shuffles
+    # only aggregated rows, at most one per series and period.
     values = labelled.groupBy(*by, period).agg(*agg_exprs)
-    bounds = values.groupBy(*by).agg(
-        F.min(period).alias("_lo"), F.max(period).alias("_hi")
+    values = values.withColumn(
+        "_next", F.lead(F.col(period)).over(Window.partitionBy(*by).orderBy(period))
+    )
+    nxt = F.col("_next")
+    start = _period_start(F.col(period), freq)
+    stop = F.when(nxt.isNull(), start).otherwise(
+        _period_start(nxt, freq) - _step(freq)
+    )
+    filled = values.select(
+        "*", F.posexplode(F.sequence(start, stop, _step(freq))).alias("_gap", "_p")
+    )
+    out = filled.select(
+        *by,
+        _label_of_start(F.col("_p"), freq).alias(period),
+        *[
+            F.when(F.col("_gap") == 0, F.col(c)).otherwise(
+                F.lit(0 if c in zero_fill else None).cast(values.schema[c].dataType)
+            ).alias(c)
+            for c in aggs.keys()
+        ],
     )
-    spine = _spine(bounds, by, freq, period)
-    out = spine.join(values, on=[*by, period], how="left")
     if zero_fill:
         out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(out.schema[c].dataType)) for c in zero_fill})
     return out.select(*by, period, *aggs.keys())
