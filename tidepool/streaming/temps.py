@@ -1,8 +1,8 @@
 """Temperature readings as a stream: exactly-once deduplicated landing and
 hourly statistics that stay correct as late readings arrive.
 
-Readings may arrive up to five days after they were observed and may be
-delivered twice a few seconds apart. The input is any streaming DataFrame of
+Readings may arrive days after they were observed and may be delivered more
+than once; the first delivery of a reading_id is the reading. The input is any streaming DataFrame of
 readings in arrival order (a message queue in production, a folder of files
 in tests).
 """
@@ -26,27 +26,36 @@ READING_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampNTZType()),
     ]
 )
-LATENESS = "5 days"
+
+
+def land_batch(spark: SparkSession, batch: DataFrame, sink: str, batch_id: int) -> DataFrame:
+    """Append this micro-batch's new readings to the readings table at
+    ``sink`` and return them: per reading_id the earliest delivery in the
+    batch, unless an earlier batch already landed that reading_id. A replayed
+    batch returns what it landed the first time."""
+    done = batches.committed(spark, sink)
+    if batch_id in done:
+        return spark.read.schema(READING_SCHEMA).parquet(done[batch_id])
+    fresh = first_deliveries(batch.withColumn("temp", null_if_nan(F.col("temp"))))
+    # Earlier batches are searched only within this batch's reading_id
+    # range. The test is exact, and because every batch is written sorted
+    # by reading_id, Parquet row-group statistics skip most earlier files.
+    bounds = fresh.agg(F.min("reading_id").alias("lo"), F.max("reading_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return fresh.select(*READING_COLUMNS)
+    seen = (
+        batches.read_committed(spark, sink, READING_SCHEMA, below=batch_id)
+        .where(F.col("reading_id").between(bounds["lo"], bounds["hi"]))
+        .select("reading_id")
+    )
+    new = fresh.join(seen, "reading_id", "left_anti").select(*READING_COLUMNS)
+    path = batches.write_batch(new.sortWithinPartitions("reading_id"), sink, batch_id)
+    return spark.read.schema(READING_SCHEMA).parquet(path)
 
 
 def _dedupe_batch(spark: SparkSession, sink: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batches.is_committed(spark, sink, batch_id):
-            return
-        fresh = first_deliveries(batch.withColumn("temp", null_if_nan(F.col("temp"))))
-        # A re-delivery is the same reading, observed at the same time, so
-        # earlier batches only need to be searched within the observed range
-        # of this batch; the range test prunes row groups by their statistics.
-        bounds = fresh.agg(F.min("observed_at").alias("lo"), F.max("observed_at").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        seen = (
-            batches.read_committed(spark, sink, READING_SCHEMA, below=batch_id)
-            .where(F.col("observed_at").between(bounds["lo"], bounds["hi"]))
-            .select("reading_id")
-        )
-        new = fresh.join(seen, "reading_id", "left_anti").select(*READING_COLUMNS)
-        batches.write_batch(new.sortWithinPartitions("observed_at"), sink, batch_id)
+        land_batch(spark, batch, sink, batch_id)
 
     return apply
 
@@ -75,69 +84,70 @@ HOURLY_STATE = T.StructType(
 )
 
 
-def hourly_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming hourly aggregates per station in update mode.
+def _hour(ts: str):
+    return F.date_trunc("hour", ts).cast("timestamp_ntz")
 
-    Re-deliveries are dropped by a deduplication keyed on ``reading_id``
-    whose state is kept for ``lateness``; the hourly state also waits that
-    long, so a reading observed up to ``lateness`` before it arrives still
-    updates its hour.
-    """
-    # Watermarks need a zoned timestamp; with the session in UTC the cast
-    # keeps the wall-clock value.
-    readings = (
-        stream.withColumn("temp", null_if_nan(F.col("temp")))
-        .withColumn("_event", F.col("observed_at").cast("timestamp"))
-        .withWatermark("_event", lateness)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-    )
-    hour = F.window("_event", "1 hour")
-    return readings.groupBy("station_id", hour.alias("w")).agg(
+
+def hourly_deltas(readings: DataFrame) -> DataFrame:
+    """Count, min, max and sum of the non-null temperatures per station and
+    hour of a set of readings; deltas of disjoint sets combine exactly."""
+    return readings.groupBy("station_id", _hour("observed_at").alias("hour")).agg(
         F.count("temp").alias("n"),
         F.min("temp").alias("temp_min"),
         F.max("temp").alias("temp_max"),
         F.sum("temp").alias("temp_sum"),
-    ).select("station_id", F.col("w.start").cast("timestamp_ntz").alias("hour"), "n", "temp_min", "temp_max", "temp_sum")
+    )
 
 
-def _upsert_batch(spark: SparkSession, sink: str):
+def _hourly_batch(spark: SparkSession, sink: str):
+    readings_sink, deltas_sink = f"{sink}/readings", f"{sink}/deltas"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batches.is_committed(spark, sink, batch_id):
+        if batches.is_committed(spark, deltas_sink, batch_id):
             return
-        batches.write_batch(batch, sink, batch_id)
+        landed = land_batch(spark, batch, readings_sink, batch_id)
+        batches.write_batch(hourly_deltas(landed), deltas_sink, batch_id)
 
     return apply
 
 
 def maintain_hourly(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Keep the hourly table at ``sink`` up to date: every micro-batch writes
-    the new values of the hours it changed."""
+    """Keep hourly statistics at ``sink`` up to date as readings arrive.
+
+    Every micro-batch lands its new readings once (see :func:`land_batch`)
+    and appends their hourly deltas, so a reading however late updates its
+    hour, and a re-delivery never counts twice. A replay after a stop skips
+    the committed parts of a batch.
+    """
     spark = stream.sparkSession
-    query = hourly_updates(stream).writeStream.outputMode("update").foreachBatch(_upsert_batch(spark, sink))
-    batches.run_available(query, checkpoint)
+    batches.run_available(stream.writeStream.foreachBatch(_hourly_batch(spark, sink)), checkpoint)
 
 
 def hourly_table(spark: SparkSession, sink: str) -> DataFrame:
-    """Current hourly statistics: for every (station, hour) the values from
-    the latest batch that updated it."""
-    log = batches.read_committed(spark, sink, HOURLY_STATE)
-    latest = log.groupBy("station_id", "hour").agg(
-        F.max_by(F.struct("n", "temp_min", "temp_max", "temp_sum"), "_batch").alias("s")
+    """Current hourly statistics: the deltas of all committed batches
+    combined per station and hour (partial aggregation combines them
+    map-side before the shuffle)."""
+    deltas = batches.read_committed(spark, sink + "/deltas", HOURLY_STATE)
+    s = deltas.groupBy("station_id", "hour").agg(
+        F.sum("n").alias("n"),
+        F.min("temp_min").alias("temp_min"),
+        F.max("temp_max").alias("temp_max"),
+        F.sum("temp_sum").alias("temp_sum"),
     )
-    return latest.select(
+    return s.select(
         "station_id",
         "hour",
-        F.col("s.n").alias("n"),
-        F.when(F.col("s.n") > 0, F.col("s.temp_min")).alias("temp_min"),
-        F.when(F.col("s.n") > 0, F.col("s.temp_max")).alias("temp_max"),
-        F.when(F.col("s.n") > 0, F.col("s.temp_sum") / F.col("s.n")).alias("temp_mean"),
+        "n",
+        F.when(F.col("n") > 0, F.col("temp_min")).alias("temp_min"),
+        F.when(F.col("n") > 0, F.col("temp_max")).alias("temp_max"),
+        F.when(F.col("n") > 0, F.col("temp_sum") / F.col("n")).alias("temp_mean"),
     )
 
 
 def hourly_batch(readings: DataFrame) -> DataFrame:
     """The same hourly statistics computed on a whole table of readings."""
     rd = first_deliveries(readings.withColumn("temp", null_if_nan(F.col("temp"))))
-    return rd.groupBy("station_id", F.date_trunc("hour", "observed_at").cast("timestamp_ntz").alias("hour")).agg(
+    return rd.groupBy("station_id", _hour("observed_at").alias("hour")).agg(
         F.count("temp").alias("n"),
         F.min("temp").alias("temp_min"),
         F.max("temp").alias("temp_max"),
