@@ -8,6 +8,8 @@ left out and the count used is reported.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +45,41 @@ def pearson_test(df: DataFrame, x: str, y: str, alpha: float = 0.05, strong: flo
     )
 
 
+def spearman_tests(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rank correlation and two-sided p for several (x, y) column pairs at once.
+
+    Each pair keeps the rows where both x and y are non-null. All pairs are
+    stacked into one long table, so one exact-rank computation (grouped by
+    pair and side) ranks every column; the ranks are joined back on the
+    values. Output: x, y, n, rho, p — one row per pair, n = 0 when no row
+    has both values.
+    """
+    rows = None
+    for x, y in pairs:
+        part = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+            F.lit(x).alias("x"),
+            F.lit(y).alias("y"),
+            F.col(x).cast("double").alias("_vx"),
+            F.col(y).cast("double").alias("_vy"),
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    sides = rows.select("x", "y", F.lit(0).alias("_side"), F.col("_vx").alias("_v")).unionByName(
+        rows.select("x", "y", F.lit(1).alias("_side"), F.col("_vy").alias("_v"))
+    )
+    r = ranks.value_ranks(sides, "_v", by=["x", "y", "_side"]).select("x", "y", "_side", "_v", "rank")
+    rx = r.where(F.col("_side") == 0).select("x", "y", F.col("_v").alias("_vx"), F.col("rank").alias("_rx"))
+    ry = r.where(F.col("_side") == 1).select("x", "y", F.col("_v").alias("_vy"), F.col("rank").alias("_ry"))
+    ranked = rows.join(rx, ["x", "y", "_vx"]).join(ry, ["x", "y", "_vy"])
+    stats = ranked.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), _pearson_r("_rx", "_ry").alias("rho"))
+    wanted = df.sparkSession.createDataFrame(list(pairs), "x string, y string")
+    out = wanted.join(stats, ["x", "y"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
+    return out.select("x", "y", "n", "rho", correlation_p_value(F.col("rho"), F.col("n")).alias("p"))
+
+
 def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
     """Rank correlation of x and y (average ranks among rows with both) and its
     two-sided p-value."""
-    kept = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
-    ranked = ranks.average_rank(kept, x, rank_col="_rx")
-    ranked = ranks.average_rank(ranked, y, rank_col="_ry")
-    row = ranked.agg(F.count(F.lit(1)).alias("n"), _pearson_r("_rx", "_ry").alias("rho"))
-    return row.select("n", "rho", correlation_p_value(F.col("rho"), F.col("n")).alias("p"))
+    return spearman_tests(df, [(x, y)]).select("n", "rho", "p")
 
 
 def contingency(df: DataFrame, a: str, b: str, max_levels: int = 100_000) -> DataFrame:

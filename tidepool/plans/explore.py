@@ -141,14 +141,10 @@ def bivariate_quant(train: DataFrame, columns: Sequence[str], category: str, tar
     """Summary per column and class, with the column's Spearman correlation
     against the target over all rows repeated on its rows."""
     desc = describe_by_group(train, columns, category)
-    parts = []
-    for c in columns:
-        sp = hypothesis.spearman_test(train, c, target).select("rho", "p")
-        parts.append(attach_one_row(desc.where(F.col("column") == c), sp))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed(category, "county")
+    sp = hypothesis.spearman_tests(train, [(c, target) for c in columns]).select(
+        F.col("x").alias("column"), "rho", "p"
+    )
+    return desc.join(F.broadcast(sp), "column", "left").withColumnRenamed(category, "county")
 
 
 def pair_grid(train: DataFrame, columns: Sequence[str], category: str, bins: int = 20, diag_bins: int = 10) -> DataFrame:
