@@ -42,17 +42,25 @@ def box_summary(df: DataFrame, columns: Sequence[str], whis: float = 1.5) -> Dat
     )
 
 
-def letter_values(df: DataFrame, value: str, by: str, depth: int = 4) -> DataFrame:
+def letter_values(df: DataFrame, value: str, by: str | Sequence[str], depth: int = 4) -> DataFrame:
     """Median (level 0) and nested tail quantiles 1/2^(d+1) and 1 - 1/2^(d+1)
-    per class (levels 1..depth), with class size and mean on every level."""
-    kept = df.where(F.col(value).isNotNull() & F.col(by).isNotNull())
+    per class (levels 1..depth), with class size and mean on every level.
+
+    ``by`` is one class column or several; several columns let one pass
+    serve many measures stacked in long form (e.g. by column and class).
+    """
+    keys = [by] if isinstance(by, str) else list(by)
+    present = F.col(value).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    kept = df.where(present)
     probs = [0.5]
     for d in range(1, depth + 1):
         probs += [1 / 2 ** (d + 1), 1 - 1 / 2 ** (d + 1)]
-    pos = ranks.positions(ranks.value_counts_by(kept, value, [by]), value, [by])
-    q = ranks.quantiles_from_positions(pos, value, probs, [by])
+    pos = ranks.positions(ranks.value_counts_by(kept, value, keys), value, keys)
+    q = ranks.quantiles_from_positions(pos, value, probs, keys)
     levels = [(0, 0.5, 0.5)] + [(d, 1 / 2 ** (d + 1), 1 - 1 / 2 ** (d + 1)) for d in range(1, depth + 1)]
-    wide = q.groupBy(by, "n").agg(
+    wide = q.groupBy(*keys, "n").agg(
         *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(f"_p{i}") for i, p in enumerate(probs)]
     )
     pidx = {p: i for i, p in enumerate(probs)}
@@ -64,11 +72,11 @@ def letter_values(df: DataFrame, value: str, by: str, depth: int = 4) -> DataFra
         )
         for level, lo, hi in levels
     ]
-    means = kept.groupBy(by).agg(F.avg(value).alias("mean"))
+    means = kept.groupBy(*keys).agg(F.avg(value).alias("mean"))
     return (
-        wide.select(by, "n", F.inline(F.array(*structs)))
-        .join(means, by)
-        .select(by, F.col("level").cast("int"), "lower", "upper", F.col("n").cast("long"), "mean")
+        wide.select(*keys, "n", F.inline(F.array(*structs)))
+        .join(means, keys)
+        .select(*keys, F.col("level").cast("int"), "lower", "upper", F.col("n").cast("long"), "mean")
     )
 
 

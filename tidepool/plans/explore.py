@@ -198,8 +198,10 @@ def explore_bivariate_quant_job(spark: SparkSession, folder: str) -> DataFrame:
     each measure are saved beside it."""
     train = train_from(spark, folder)
     base = job_dir(spark, "explore_bivariate_quant")
+    long = long_numeric(train, QUANT_COLUMNS, keep=[CATEGORY])
+    letters = charts.letter_values(long, "value", ["column", CATEGORY])
+    store.write_version(letters, f"{base}/letter_values", partition_by=("column",))
     for c in QUANT_COLUMNS:
-        store.write_version(charts.letter_values(train, c, CATEGORY), f"{base}/letter_values/{c}")
         store.write_version(charts.scatter_grid(train, c, TARGET, CATEGORY), f"{base}/scatter_grid/{c}")
     return bivariate_quant(train, QUANT_COLUMNS, CATEGORY, TARGET)
 
