@@ -15,6 +15,9 @@ ORACLES = [
     (retail.store_weekday_job, retail.STORE_WEEKDAY_PROFILE_SQL),
     (retail.store_best_month_job, retail.STORE_BEST_MONTH_SQL),
     (retail.feed_audit_job, retail.FEED_PAGE_AUDIT_SQL),
+    (retail.store_daily_sales_job, retail.STORE_DAILY_SALES_SQL),
+    (retail.store_item_monthly_job, retail.STORE_ITEM_MONTHLY_SALES_SQL),
+    (retail.average_rank_job, retail.AVERAGE_RANK_SQL),
 ]
 
 

@@ -621,3 +621,55 @@ SELECT e.entity, e.page, 0, NULL, NULL, 'missing'
 FROM expected e ANTI JOIN per_page p ON e.entity = p.entity AND e.page = p.page
 """
 )
+
+STORE_DAILY_SALES_SQL = (
+    FEED_CTES_SQL
+    + """,
+kept AS (SELECT * FROM clean WHERE store_id IS NOT NULL),
+days AS (
+  SELECT store_id, g.d::DATE AS day
+  FROM (SELECT store_id, min(sale_date::DATE) AS lo, max(sale_date::DATE) AS hi FROM kept GROUP BY 1),
+       generate_series(lo, hi, INTERVAL 1 DAY) AS g(d)
+),
+agg AS (
+  SELECT store_id, sale_date::DATE AS day, sum(sale_amount) AS units, sum(sales_total) AS value,
+         count(*) AS sales, avg(sale_amount) AS mean_amount
+  FROM kept GROUP BY 1, 2
+)
+SELECT store_id, day, coalesce(units, 0) AS units, coalesce(value, 0) AS value,
+       coalesce(sales, 0) AS sales, mean_amount
+FROM days LEFT JOIN agg USING (store_id, day)
+"""
+)
+
+STORE_ITEM_MONTHLY_SALES_SQL = (
+    FEED_CTES_SQL
+    + """,
+kept AS (SELECT * FROM clean WHERE store_id IS NOT NULL AND item_id IS NOT NULL),
+months AS (
+  SELECT store_id, item_id, last_day(g.m::DATE) AS period
+  FROM (SELECT store_id, item_id, min(sale_date) AS lo, max(sale_date) AS hi FROM kept GROUP BY 1, 2),
+       generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH) AS g(m)
+),
+agg AS (
+  SELECT store_id, item_id, last_day(sale_date::DATE) AS period, count(*) AS sales,
+         sum(sale_amount) AS units, sum(sales_total) AS value
+  FROM kept GROUP BY 1, 2, 3
+)
+SELECT store_id, item_id, period, coalesce(sales, 0) AS sales, coalesce(units, 0) AS units,
+       coalesce(value, 0) AS value
+FROM months LEFT JOIN agg USING (store_id, item_id, period)
+"""
+)
+
+AVERAGE_RANK_SQL = (
+    FEED_CTES_SQL
+    + """
+SELECT sale_id, sale_amount,
+       CASE WHEN sale_amount IS NOT NULL THEN
+         (count(sale_amount) OVER (ORDER BY sale_amount RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          - count(*) OVER (PARTITION BY sale_amount))
+         + (count(*) OVER (PARTITION BY sale_amount) + 1) / 2.0 END AS rank
+FROM merged
+"""
+)
