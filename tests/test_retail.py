@@ -18,6 +18,8 @@ ORACLES = [
     (retail.store_daily_sales_job, retail.STORE_DAILY_SALES_SQL),
     (retail.store_item_monthly_job, retail.STORE_ITEM_MONTHLY_SALES_SQL),
     (retail.average_rank_job, retail.AVERAGE_RANK_SQL),
+    (retail.clean_store_job, retail.CLEAN_STORE_SQL),
+    (retail.sales_quality_job, retail.SALES_QUALITY_REPORT_SQL),
 ]
 
 

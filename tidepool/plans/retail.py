@@ -673,3 +673,47 @@ SELECT sale_id, sale_amount,
 FROM merged
 """
 )
+
+CLEAN_STORE_SQL = (
+    FEED_CTES_SQL
+    + """
+SELECT store_id, item_id, sale_id, ts AS sale_date, sale_amount, item_upc14, item_upc12, item_brand,
+       item_name, item_price, store_address, store_zipcode, store_city, store_state,
+       month(ts) AS month, dayname(ts) AS day_of_week, sale_amount * item_price AS sales_total
+FROM parsed WHERE ts IS NOT NULL
+"""
+)
+
+SALES_QUALITY_REPORT_SQL = (
+    FEED_CTES_SQL
+    + """,
+log AS (
+  SELECT sale_id, item, store, CASE WHEN NOT isnan(sale_amount) THEN sale_amount END AS sale_amount,
+         sale_date, coalesce(
+      CASE WHEN regexp_matches(trim(sale_date),
+                 '^[A-Za-z]{3}, [0-9]{2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT$')
+           THEN try_strptime(substr(trim(sale_date), 6), '%d %b %Y %H:%M:%S GMT') END,
+      CASE WHEN regexp_matches(trim(sale_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           THEN try_strptime(trim(sale_date), '%Y-%m-%d') END) AS ts
+  FROM store_sales
+),
+totals AS (
+  SELECT count(*) AS rows,
+         count(*) FILTER (WHERE item IS NULL) AS null_item,
+         count(*) FILTER (WHERE store IS NULL) AS null_store,
+         count(*) FILTER (WHERE sale_amount IS NULL) AS null_amount,
+         count(*) FILTER (WHERE sale_amount < 0) AS negative_amount,
+         count(*) FILTER (WHERE ts IS NULL) AS bad_date,
+         count(*) FILTER (WHERE item IS NOT NULL AND item NOT IN (SELECT item_id FROM items)) AS unknown_item,
+         count(*) FILTER (WHERE store IS NOT NULL AND store NOT IN (SELECT store_id FROM stores)) AS unknown_store
+  FROM log
+),
+dist AS (
+  SELECT count(*) AS distinct_rows
+  FROM (SELECT DISTINCT sale_id, item, store, sale_amount, sale_date FROM log)
+)
+SELECT rows, distinct_rows, rows - distinct_rows AS repeated_rows, null_item, null_store, null_amount,
+       negative_amount, bad_date, unknown_item, unknown_store
+FROM totals, dist
+"""
+)
