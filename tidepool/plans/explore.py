@@ -14,7 +14,7 @@ from tidepool.operators import charts, hypothesis, ranks
 from tidepool.operators.binning import equal_width_bin, histogram
 from tidepool.operators.joins import attach_one_row
 from tidepool.operators.profile import freq_table, long_numeric
-from tidepool.plans.property import train_from
+from tidepool.plans.property import PROPERTY_SPLIT_SQL, train_from
 from tidepool.session import job_dir
 from tidepool.sources import store
 
@@ -246,3 +246,23 @@ def scatter_grid_job(spark: SparkSession, folder: str) -> DataFrame:
 def hexbin_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return charts.hexbin(train_from(spark, folder), "calculatedfinishedsquarefeet", "taxvaluedollarcnt")
 
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+CROSSTAB_SQL = f"""
+WITH train AS (
+  SELECT county::VARCHAR AS county, cola::VARCHAR AS cola FROM ({PROPERTY_SPLIT_SQL})
+  WHERE split = 'train' AND county IS NOT NULL AND cola IS NOT NULL
+),
+counts AS (SELECT county, cola, count(*) AS n FROM train GROUP BY 1, 2),
+grid AS (
+  SELECT a.county, b.cola, coalesce(c.n, 0) AS count
+  FROM (SELECT DISTINCT county FROM train) a CROSS JOIN (SELECT DISTINCT cola FROM train) b
+  LEFT JOIN counts c ON c.county = a.county AND c.cola = b.cola
+)
+SELECT county, cola, count FROM grid
+UNION ALL SELECT county, 'All', sum(count)::BIGINT FROM grid GROUP BY county
+UNION ALL SELECT 'All', cola, sum(count)::BIGINT FROM grid GROUP BY cola
+UNION ALL SELECT 'All', 'All', count(*) FROM train
+"""
