@@ -547,3 +547,21 @@ SELECT * EXCLUDE (h),
        WHEN h * 5 < 4 * (16::HUGEINT ** 15) THEN 'validate' ELSE 'test' END AS split
 FROM hashed
 """
+
+# Columns of the extract that keep at least 40 percent non-null values at the
+# null shares of the landed tables, in extract order; parcelid is the label.
+_SPARSE_DROP_SURVIVORS = [
+    "id", "bathroomcnt", "bedroomcnt", "buildingqualitytypeid", "calculatedbathnbr",
+    "calculatedfinishedsquarefeet", "finishedsquarefeet12", "fips", "fullbathcnt", "heatingorsystemtypeid",
+    "latitude", "longitude", "lotsizesquarefeet", "propertycountylandusecode", "propertylandusetypeid",
+    "propertyzoningdesc", "rawcensustractandblock", "regionidcity", "regionidcounty", "regionidzip",
+    "roomcnt", "unitcnt", "yearbuilt", "structuretaxvaluedollarcnt", "taxvaluedollarcnt", "assessmentyear",
+    "landtaxvaluedollarcnt", "taxamount", "censustractandblock", "logerror", "transactiondate",
+    "heatingorsystemdesc", "propertylandusedesc",
+]
+DROP_BASED_ON_PCT_SQL = f"""
+WITH {EXTRACT_SQL_CTE}
+SELECT id, parcelid, {", ".join(_SPARSE_DROP_SURVIVORS[1:])} FROM extract
+WHERE ({" + ".join(f"({c} IS NOT NULL)::INT" for c in _SPARSE_DROP_SURVIVORS)})
+      >= (1.0::DOUBLE - 0.7::DOUBLE) * {len(_SPARSE_DROP_SURVIVORS)}
+"""
