@@ -49,9 +49,10 @@ def decode_lookups(
 ) -> DataFrame:
     """Add a description column for every lookup kind.
 
-    ``codes`` holds (kind, type_id, description). All kinds share one small
-    table that is broadcast (its size is the number of codes, not rows); each
-    kind is a left join on its id, so a null or unknown id gives null.
+    ``codes`` holds (kind, type_id, description); its size is the number of
+    codes, not rows. Each kind is a left join on its id, so a null or unknown
+    id gives null. Spark broadcasts a lookup when its measured size is under
+    the broadcast threshold and falls back to a shuffle join above it.
     """
     out = df
     for kind in kinds:
@@ -60,5 +61,5 @@ def decode_lookups(
             .select(F.col("type_id").cast("double").alias(f"_id_{kind}"), F.col("description").alias(desc_col.format(kind=kind)))
             .dropDuplicates([f"_id_{kind}"])
         )
-        out = out.join(F.broadcast(lookup), out[id_col.format(kind=kind)] == lookup[f"_id_{kind}"], "left").drop(f"_id_{kind}")
+        out = out.join(lookup, out[id_col.format(kind=kind)] == lookup[f"_id_{kind}"], "left").drop(f"_id_{kind}")
     return out

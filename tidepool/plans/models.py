@@ -64,8 +64,10 @@ def regression_errors(pairs: DataFrame) -> DataFrame:
     the model beats it. n counts all pairs; sums skip pairs with a null."""
     both = F.col("actual").isNotNull() & F.col("predicted").isNotNull()
     means = pairs.groupBy("model").agg(F.avg("actual").alias("mean_actual"), F.count(F.lit(1)).alias("n"))
-    # One row per model: a bounded table, broadcast to every pair.
-    joined = pairs.join(F.broadcast(means), "model")
+    # One row per model. No hint: adaptive execution measures the aggregated
+    # side at run time and broadcasts it when it is under the broadcast
+    # threshold, otherwise the join stays a shuffle join.
+    joined = pairs.join(means, "model")
     sums = joined.groupBy("model", "n").agg(
         F.sum(F.when(both, (F.col("actual") - F.col("predicted")) ** 2)).alias("sse"),
         F.sum(F.when(both, (F.col("predicted") - F.col("mean_actual")) ** 2)).alias("ess"),
