@@ -120,7 +120,13 @@ def parse_combined(combined: DataFrame) -> DataFrame:
 def clean_sales(combined: DataFrame) -> DataFrame:
     """Parsed, typed sales with month, weekday and sales total; rows whose date
     does not parse are left out (see :func:`date_quarantine`)."""
-    p = parse_combined(combined).where(F.col("parsed").isNotNull())
+    return clean_parsed(parse_combined(combined))
+
+
+def clean_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`clean_sales` of combined sales whose ``parsed`` column is
+    already computed (e.g. read back from a saved table)."""
+    p = parsed.where(F.col("parsed").isNotNull())
     return p.select(
         "store_id",
         "item_id",
@@ -340,7 +346,7 @@ def clean_store_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = store.write_version(staged, job_dir(spark, "clean_store"), partition_by=("_part",))
     saved = spark.read.parquet(path)
-    clean = clean_sales(saved.where(F.col("_part") == "clean").drop("_part", "parsed"))
+    clean = clean_parsed(saved.where(F.col("_part") == "clean").drop("_part"))
     return clean.orderBy("sale_date", "sale_id")
 
 
