@@ -723,3 +723,9 @@ SELECT rows, distinct_rows, rows - distinct_rows AS repeated_rows, null_item, nu
 FROM totals, dist
 """
 )
+
+FEED_ITEMS_LOAD_SQL = FEED_CTES_SQL + "SELECT * FROM items"
+
+FEED_STORES_LOAD_SQL = FEED_CTES_SQL + "SELECT * FROM stores"
+
+FEED_SALES_LOAD_SQL = FEED_CTES_SQL + "SELECT * FROM feed_sales"
