@@ -292,3 +292,40 @@ def rfe_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def home_value_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return home_value_model(split_from(spark, folder))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+_PAIRS_SQL_CTE = """latest AS (
+  SELECT parcelid, model, CASE WHEN NOT isnan(predicted) THEN predicted END AS predicted
+  FROM model_scores
+  QUALIFY row_number() OVER (PARTITION BY parcelid, model ORDER BY scored_at DESC, score_id DESC) = 1
+),
+actuals AS (
+  SELECT parcelid, CASE WHEN NOT isnan(taxvaluedollarcnt) THEN taxvaluedollarcnt END AS actual
+  FROM property_records
+  QUALIFY row_number() OVER (PARTITION BY parcelid ORDER BY id DESC) = 1
+),
+pairs AS (
+  SELECT l.model, l.parcelid, a.actual, l.predicted FROM latest l JOIN actuals a USING (parcelid)
+)"""
+
+RESIDUALS_SQL = f"""
+WITH {_PAIRS_SQL_CTE}
+SELECT model, parcelid, actual, predicted, actual - predicted AS residual FROM pairs
+"""
+
+MODEL_REGRESSION_ERRORS_SQL = f"""
+WITH {_PAIRS_SQL_CTE},
+means AS (SELECT model, avg(actual) AS mean_actual, count(*) AS n FROM pairs GROUP BY model),
+sums AS (
+  SELECT model, n,
+         sum((actual - predicted) ** 2) FILTER (WHERE actual IS NOT NULL AND predicted IS NOT NULL) AS sse,
+         sum((predicted - mean_actual) ** 2) FILTER (WHERE actual IS NOT NULL AND predicted IS NOT NULL) AS ess,
+         sum((actual - mean_actual) ** 2) FILTER (WHERE actual IS NOT NULL AND predicted IS NOT NULL) AS tss
+  FROM pairs JOIN means USING (model) GROUP BY model, n
+)
+SELECT model, n, sse, ess, tss, sse / n AS mse, sqrt(sse / n) AS rmse, sqrt(tss / n) AS baseline_rmse,
+       sqrt(sse / n) < sqrt(tss / n) AS better
+FROM sums
+"""
