@@ -91,3 +91,23 @@ def test_chi2_matches_brute_force(frame):
     assert row.dof == dof
     assert row.chi2 == pytest.approx(stat, rel=1e-12)
     assert row.p == pytest.approx(_chi2_upper(stat, dof), rel=1e-5)
+
+
+def test_mann_whitney_matches_pairwise_count(spark):
+    rng = np.random.default_rng(11)
+    g0 = [float(v) for v in rng.integers(0, 15, size=23)]
+    g1 = [float(v) for v in rng.integers(3, 18, size=17)]
+    rows = [(v, 0) for v in g0] + [(v, 1) for v in g1] + [(None, 0), (4.0, None), (5.0, 2)]
+    df = spark.createDataFrame(rows, "v double, f int")
+    u = sum((a > b) + 0.5 * (a == b) for a in g0 for b in g1)
+    n0, n1 = len(g0), len(g1)
+    both = pd.Series(g0 + g1)
+    ties = float(sum(t**3 - t for t in both.value_counts()))
+    n = n0 + n1
+    sd = math.sqrt(n0 * n1 / 12 * ((n + 1) - ties / (n * (n - 1))))
+    z = (max(u, n0 * n1 - u) - n0 * n1 / 2 - 0.5) / sd
+    p = min(1.0, math.erfc(z / math.sqrt(2)))
+    got = hypothesis.mann_whitney_test(df, "v", "f").first()
+    assert (got.n0, got.n1) == (n0, n1)
+    assert got.u == pytest.approx(u, rel=1e-12)
+    assert got.p == pytest.approx(p, rel=1e-6)
