@@ -15,6 +15,7 @@ ORACLES = [
     (property.property_features_job, property.PROPERTY_FEATURES_SQL),
     (property.property_split_job, property.PROPERTY_SPLIT_SQL),
     (property.drop_based_on_pct_job, property.DROP_BASED_ON_PCT_SQL),
+    (property.property_min_max_job, property.PROPERTY_MIN_MAX_SCALE_SQL),
     (profiling.nulls_by_col_job, profiling.NULLS_BY_COL_SQL),
     (profiling.cols_missing_job, profiling.COLS_MISSING_SQL),
     (profiling.missing_zero_values_job, profiling.MISSING_ZERO_VALUES_TABLE_SQL),

@@ -565,3 +565,32 @@ SELECT id, parcelid, {", ".join(_SPARSE_DROP_SURVIVORS[1:])} FROM extract
 WHERE ({" + ".join(f"({c} IS NOT NULL)::INT" for c in _SPARSE_DROP_SURVIVORS)})
       >= (1.0::DOUBLE - 0.7::DOUBLE) * {len(_SPARSE_DROP_SURVIVORS)}
 """
+
+# Columns of the split table in order; the text columns are not scaled.
+_SPLIT_COLUMNS = [
+    "parcelid", "bathroomcnt", "bedroomcnt", "buildingqualitytypeid", "calculatedfinishedsquarefeet", "fips",
+    "latitude", "longitude", "lotsizesquarefeet", "rawcensustractandblock", "regionidcity", "regionidcounty",
+    "regionidzip", "roomcnt", "unitcnt", "yearbuilt", "structuretaxvaluedollarcnt", "taxvaluedollarcnt",
+    "assessmentyear", "landtaxvaluedollarcnt", "taxamount", "logerror", "transactiondate",
+    "heatingorsystemdesc", "county", "age", "age_bin", "acres", "acres_bin", "sqft_bin",
+    "structure_dollar_per_sqft", "structure_dollar_sqft_bin", "land_dollar_per_sqft", "lot_dollar_sqft_bin",
+    "bath_bed_ratio", "cola", "split",
+]
+_SPLIT_TEXT = ("parcelid", "transactiondate", "heatingorsystemdesc", "county", "split")
+_SCALED = [c for c in _SPLIT_COLUMNS if c not in _SPLIT_TEXT]
+
+
+def _scaled_sql(c: str) -> str:
+    lo, hi = f"s.{c}__min", f"s.{c}__max"
+    return f"CASE WHEN {hi} = {lo} THEN t.{c} - {lo} ELSE (t.{c} - {lo}) / ({hi} - {lo}) END::DOUBLE AS {c}"
+
+
+PROPERTY_MIN_MAX_SCALE_SQL = f"""
+WITH t AS ({PROPERTY_SPLIT_SQL}),
+s AS (
+  SELECT {", ".join(f"min({c})::DOUBLE AS {c}__min, max({c})::DOUBLE AS {c}__max" for c in _SCALED)}
+  FROM t WHERE split = 'train'
+)
+SELECT {", ".join(f"t.{c}" if c in _SPLIT_TEXT else _scaled_sql(c) for c in _SPLIT_COLUMNS)}
+FROM t, s
+"""
