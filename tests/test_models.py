@@ -12,6 +12,7 @@ from tidepool.plans import models
 ORACLES = [
     (models.residuals_job, models.RESIDUALS_SQL),
     (models.model_regression_errors_job, models.MODEL_REGRESSION_ERRORS_SQL),
+    (models.baseline_errors_job, models.BASELINE_ERRORS_SQL),
 ]
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tidepool.functions.stats import f_test_p_value
 from tidepool.operators import ranks
 from tidepool.operators.joins import attach_one_row
-from tidepool.plans.property import min_max_scale, split_from, train_from
+from tidepool.plans.property import PROPERTY_SPLIT_SQL, min_max_scale, split_from, train_from
 from tidepool.sources.tables import load
 
 TARGET = "taxvaluedollarcnt"
@@ -329,3 +329,12 @@ SELECT model, n, sse, ess, tss, sse / n AS mse, sqrt(sse / n) AS rmse, sqrt(tss
        sqrt(sse / n) < sqrt(tss / n) AS better
 FROM sums
 """
+
+BASELINE_ERRORS_SQL = f"""
+WITH t AS ({PROPERTY_SPLIT_SQL}),
+train AS (SELECT taxvaluedollarcnt AS a FROM t WHERE split = 'train'),
+st AS (SELECT avg(a) AS mean, median(a) AS med, count(*) AS n FROM train),
+b AS (SELECT 'mean' AS baseline, mean AS value, n FROM st UNION ALL SELECT 'median', med, n FROM st),
+e AS (SELECT baseline, value, n, sum((a - value) ** 2) AS sse FROM b, train GROUP BY baseline, value, n)
+SELECT baseline, value, n, sse, sse / n AS mse, sqrt(sse / n) AS rmse FROM e
+"""
