@@ -13,11 +13,13 @@ from tidepool.llm.byte_bpe import tokenizer_file
 TEXTS = [None, "", "It's SPLIT, here.", "naïve ÀÉ x", "東京 Σας\x1c a\0b", "<|endoftext|> ½ a1b22"]
 
 
-def test_word_encoder_equals_the_tokenizer():
+def test_text_encoder_equals_the_tokenizer():
     tokenizer = packing.load_tokenizer(tokenizer_file("word_bpe_49k.json"))
     texts = [t or "" for t in TEXTS] + ["word " * 2000, "It's SPLIT, here."]
-    got = packing.WordEncoder(tokenizer).encode(texts)
-    for text, ids in zip(texts, got, strict=True):
+    texts += ["ende!!. l'été's ... 'tis x_ _y don't' a.b., (368)", "İx ǅ \x85 \xa0y"]
+    encoder = packing.TextEncoder(tokenizer)
+    for text in texts:
+        ids = encoder.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

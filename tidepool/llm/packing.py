@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -29,16 +31,13 @@ from tidepool.llm.scratch import save
 QUANTUM = 1024
 #: Prefix sums run inside groups of about this many rows, and over the groups' sums.
 GROUP_ROWS = 500
-#: Texts are tokenised together up to about this many characters.
-TOGETHER_CHARS = 2_000_000
 #: Ids of this many distinct words are remembered by a task.
 REMEMBERED_WORDS = 300_000
 
-#: Stands between words that are encoded together.
-_MARK = "\0"
-#: Texts with other characters are encoded whole: marks, separators that only
-#: Python counts as white space, and letters whose form depends on their neighbours.
-_NEEDS_WHOLE = re.compile("[\0\x1c-\x1f]|[^\0-ɏ]")
+#: Texts with such characters are encoded whole: separators that only Python
+#: counts as white space, and letters whose form depends on their neighbours.
+_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_NEEDS_WHOLE = re.compile("[\x1c-\x1fİ]|[^\0-ɏ]")
 
 
 @lru_cache(maxsize=2)
@@ -48,51 +47,63 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span white space.
+def byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in byte-level vocabularies."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    Each distinct word is encoded once and remembered."""
+
+class WordIds(dict):
+    """Packed ids of lower-case words, worked out when first asked for.
+
+    Signs after a word are one token run of their own, and a word of letters
+    only needs no further splitting."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
-        (self.mark,) = tokenizer.encode(_MARK, add_special_tokens=False).ids
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        words = [None if _NEEDS_WHOLE.search(text) else text.split() for text in texts]
-        self._learn(list({w for own in words if own for w in own} - self.known.keys()))
-        return [
-            pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
-            if own is None
-            else b"".join(map(self.known.__getitem__, own))
-            for text, own in zip(texts, words, strict=True)
-        ]
-
-    def _learn(self, words: list[str]) -> None:
-        groups = [words[at : at + 500] for at in range(0, len(words), 500)]
-        joined = [f" {_MARK} ".join(group) for group in groups]
-        for group, encoded in zip(
-            groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True
-        ):
-            ids = np.array(encoded.ids, "<u4")
-            cuts = np.flatnonzero(ids == self.mark)
-            starts, ends = [0, *(cuts + 1)], [*cuts, len(ids)]
-            for word, start, end in zip(group, starts, ends, strict=True):
-                self.known[word] = ids[start:end].tobytes()
+        self.as_letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            letters = word
+            if not word.isascii():
+                letters = "".join(map(self.as_letters.__getitem__, word.encode()))
+            ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+            packed = array("I", ids).tobytes()
+        elif (stem := word.rstrip(punctuation)) and len(stem) < len(word):
+            packed = self[stem] + self[word[len(stem) :]]
+        else:
+            packed = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = packed
+        return packed
+
+
+class TextEncoder:
+    """Encodes texts with a tokenizer that lowers case and never spans white space."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.words = WordIds(tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a text."""
+        if (_ODD_SPACE if text.isascii() else _NEEDS_WHOLE).search(text):
+            return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
 def tokenise(df: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """Each text's ids and ``end_id``, compressed; null texts count as empty."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(load_tokenizer(tokenizer_path)), pack_ids([end_id])
+        encoder, end = TextEncoder(load_tokenizer(tokenizer_path)), pack_ids([end_id])
         for batch in batches:
-            together = batch["text"].str.len().cumsum() // TOGETHER_CHARS
-            for _, part in batch.groupby(together, sort=False):
-                ids = [x + end for x in encoder.encode(part["text"].tolist())]
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                ids = [encoder.encode(text) + end for text in part["text"]]
                 yield part[["id", "source"]].assign(
                     n_tokens=[len(x) // 4 for x in ids], ids=[zlib.compress(x, 1) for x in ids]
                 )
