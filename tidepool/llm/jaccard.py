@@ -183,12 +183,12 @@ def buckets_of(signatures: DataFrame, runs: list[list[list[int]]]) -> DataFrame:
     """``run``, ``bucket`` and ``node`` of all buckets with company, split while they are large."""
 
     def choices(depth: int):
-        return F.explode(
-            F.array(*(F.struct(F.lit(n).alias("run"), F.lit(c).alias("at")) for n, r in enumerate(runs) for c in r[depth]))
-        ).alias("c")
+        return F.array(
+            *(F.struct(F.lit(n).alias("run"), F.lit(c).alias("at")) for n, r in enumerate(runs) for c in r[depth])
+        )
 
     token = F.element_at("signature", F.col("c.at") + 1)
-    paths = signatures.select("node", "signature", choices(0)).select(
+    paths = signatures.select("node", "signature", F.explode(choices(0)).alias("c")).select(
         "node", "c.run", F.xxhash64("c.at", token).alias("bucket")
     )
     done = []
@@ -200,10 +200,9 @@ def buckets_of(signatures: DataFrame, runs: list[list[list[int]]]) -> DataFrame:
             break
         done.append(met.where(F.col("n") <= BUCKET_SETS))
         split = met.where(F.col("n") > BUCKET_SETS).join(signatures, "node")
-        paths = (
-            split.select("node", "signature", "run", "bucket", choices(depth))
-            .where("c.run = run")
-            .select("node", "run", F.xxhash64("bucket", "c.at", token).alias("bucket"))
+        own = F.filter(choices(depth), lambda c: c["run"] == F.col("run"))
+        paths = split.select("node", "signature", "run", "bucket", F.explode(own).alias("c")).select(
+            "node", "run", F.xxhash64("bucket", "c.at", token).alias("bucket")
         )
     return reduce(DataFrame.unionByName, done).select("run", "bucket", "node")
 
