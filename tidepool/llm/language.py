@@ -175,37 +175,43 @@ class WordScorer:
         return np.maximum(total[length], np.finfo(float).tiny)
 
 
-def predict(
-    df: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Append ``lang_pred`` and ``score`` to ``id_col`` of every row.
+def predictor(spark: SparkSession, model: Model):
+    """A column function from texts to ``lang_pred`` and ``score``.
 
     ``score`` is the probability of the language given the whole text, with
     all languages as likely beforehand. A null text, one without letters, or a
-    model without languages gives ``und`` and 0. Repeated rows stay; other
-    columns are left out."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    model without languages gives ``und`` and 0."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         fitted = shared.value
         scorer = WordScorer(fitted) if fitted.languages else None
         for batch in batches:
-            ends = batch["text"].str.len().cumsum() // SCORED_CHARS
-            for _, part in batch.groupby(ends, sort=False):
-                texts = [words_of(text) for text in part["text"]]
-                found = [(UNKNOWN, 0.0)] * len(texts)
-                for i, score in enumerate(scorer.text_scores(texts) if scorer else ()):
-                    if any(map(str.isalpha, chain.from_iterable(texts[i]))):
+            batch = batch.fillna("").reset_index(drop=True)
+            found = [(UNKNOWN, 0.0)] * len(batch)
+            for _, part in batch.groupby(batch.str.len().cumsum() // SCORED_CHARS, sort=False):
+                texts = [words_of(text) for text in part]
+                scores = scorer.text_scores(texts) if scorer else ()
+                for at, words, score in zip(part.index, texts, scores, strict=False):
+                    if any(map(str.isalpha, chain.from_iterable(words))):
                         best = int(score.argmax())
                         chance = float(1 / np.exp(score - score[best]).sum())
-                        found[i] = fitted.languages[best], chance
-                out = pd.DataFrame(found, columns=["lang_pred", "score"])
-                yield out.assign(id=part["id"].to_numpy())[["id", "lang_pred", "score"]]
-
-    kind = df.schema[id_col].dataType.simpleString()
-    rows = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    predicted = rows.mapInPandas(run, f"id {kind}, lang_pred string, score double")
-    return predicted.withColumnRenamed("id", id_col)
+                        found[at] = fitted.languages[best], chance
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    return language
+
+
+def predict(
+    df: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The language of every row's text, as :func:`predictor` gives it.
+
+    Returns ``id_col``, ``lang_pred`` and ``score``. Repeated rows stay; other
+    columns are left out."""
+    language = predictor(df.sparkSession, model)(text_col).alias("language")
+    return df.select(id_col, language).select(id_col, "language.lang_pred", "language.score")
 
 
 def held_out(id_col: str = "doc_id"):
