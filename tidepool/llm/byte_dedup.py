@@ -118,7 +118,7 @@ def earliest(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     id that has each, and as bits which of its strings smaller ids have."""
 
     def gather(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out, part = [], part[part["id"].notna()]
         if len(part) and len(known):
             texts = part["text"].tolist()
             data = b"".join(texts)
@@ -186,12 +186,13 @@ def remove_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str
     docs = df.select(
         F.col(id_col).cast("long").alias("id"),
         F.encode(F.coalesce(text_col, F.lit("")), "utf-8").alias("text"),
-        F.floor(row / CHUNK_ROWS).cast("long").alias("chunk"),
+        (row - row % CHUNK_ROWS).alias("chunk"),
     )
     known = docs.where("id is not null")
     size = known.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + math.ceil(size / BUCKET_BYTES)
-    found = earliest(known, shared_anchors(known, buckets), buckets)
+    # The texts are dealt to chunks alike here and below, so they are shuffled once.
+    found = earliest(docs, shared_anchors(known, buckets), buckets)
 
     def remove(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         out = []
