@@ -82,29 +82,17 @@ def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
     return spearman_tests(df, [(x, y)]).select("n", "rho", "p")
 
 
-def contingency(df: DataFrame, a: str, b: str, max_levels: int = 100_000) -> DataFrame:
+def contingency(df: DataFrame, a: str, b: str) -> DataFrame:
     """Observed and expected counts for every pair of observed a and b values.
 
-    Output: a, b, o, e, row_total, col_total, n. Zero cells are included. The
-    grid is a x b levels of two categorical columns; the b levels travel as
-    one array, so their number is checked against ``max_levels`` first.
+    Output: a, b, o, e, row_total, col_total, n. Zero cells are included, so
+    the result has one row for each pair of levels, made where they are joined.
     """
     kept = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(a, b)
     cells = kept.groupBy(a, b).agg(F.count(F.lit(1)).alias("o"))
     rows = cells.groupBy(a).agg(F.sum("o").alias("row_total"))
     cols = cells.groupBy(b).agg(F.sum("o").alias("col_total"))
-    levels = cols.agg(
-        F.collect_list(F.struct(b, "col_total")).alias("_levels"),
-        F.sum("col_total").alias("n"),
-        F.count(F.lit(1)).alias("_nb"),
-    )
-    levels = levels.withColumn(
-        "_levels",
-        F.when(F.col("_nb") <= max_levels, F.col("_levels")).otherwise(
-            F.raise_error(F.lit(f"{b} has more than {max_levels} levels"))
-        ),
-    )
-    grid = attach_one_row(rows, levels).select(a, "row_total", "n", F.inline("_levels"))
+    grid = attach_one_row(rows.crossJoin(cols), cells.agg(F.sum("o").alias("n")))
     out = grid.join(cells, [a, b], "left").withColumn("o", F.coalesce(F.col("o"), F.lit(0)))
     return out.select(
         a,

@@ -48,7 +48,7 @@ def nulls_by_col(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(c).alias("column"),
             F.col(f"nulls__{i}").alias("number_missing_rows"),
-            (F.col(f"nulls__{i}") / F.col("_rows")).alias("percent_rows_missing"),
+            F.try_divide(f"nulls__{i}", "_rows").alias("percent_rows_missing"),
         )
         for i, c in enumerate(cols)
     ]
@@ -86,9 +86,9 @@ def missing_zero_values_table(df: DataFrame) -> DataFrame:
                 F.lit(c).alias("column"),
                 z.alias("zero_values"),
                 n.alias("null_count"),
-                round_half_even(100.0 * n / rows, 1).alias("pct_null"),
+                round_half_even(F.try_divide(100.0 * n, rows), 1).alias("pct_null"),
                 (z + n).alias("total_zero_null"),
-                round_half_even(100.0 * (z + n) / rows, 1).alias("pct_zero_null"),
+                round_half_even(F.try_divide(100.0 * (z + n), rows), 1).alias("pct_zero_null"),
                 F.lit(type_name(df.schema[c].dataType)).alias("data_type"),
             )
         )
@@ -240,7 +240,7 @@ def approx_quantiles(
     return out.select(*by, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows, nulls and HyperLogLog++ distinct estimates for every column in one
     aggregation; ``rsd`` is the relative standard deviation of the estimate."""
     cols = df.columns

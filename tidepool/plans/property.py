@@ -19,7 +19,7 @@ from tidepool.operators.binning import bin_fixed, quantile_labels
 from tidepool.operators.columns import cast_columns, remove_columns, rename_columns, require_columns
 from tidepool.operators.joins import attach_one_row, decode_lookups
 from tidepool.operators.missing import drop_based_on_pct, fill_by_column, handle_missing_values
-from tidepool.session import job_dir
+from tidepool.session import input_dir, job_dir
 from tidepool.sources import store
 from tidepool.sources.tables import load
 
@@ -357,8 +357,9 @@ def cached_extract(spark: SparkSession, folder: str, table: str, refresh: bool =
     return spark.read.parquet(path)
 
 
-def property_cache_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cached_extract(spark, folder, job_dir(spark, "property_cache"))
+def property_cache_job(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
+    """The extract of this folder from its saved copy, rebuilt on ``refresh``."""
+    return cached_extract(spark, folder, input_dir(spark, "property_cache", folder), refresh=refresh)
 
 
 def clean_basic_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tidepool.operators.joins import attach_one_row
 from tidepool.operators.ranks import average_rank
 from tidepool.operators.resample import resample
 from tidepool.operators.topk import best_per_group
-from tidepool.session import job_dir
+from tidepool.session import input_dir, job_dir
 from tidepool.sources import feed as feedsrc
 from tidepool.sources import store
 from tidepool.sources.csv import read_csv, write_csv
@@ -426,7 +426,7 @@ def cached_sources(spark: SparkSession, folder: str, table: str, refresh: bool =
 
 def retail_cache_job(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
     """The combined sales computed from the saved copies."""
-    parts = cached_sources(spark, folder, job_dir(spark, "retail_cache"), refresh=refresh)
+    parts = cached_sources(spark, folder, input_dir(spark, "retail_cache", folder), refresh=refresh)
     return combine(parts["sales"], parts["items"], parts["stores"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,13 @@ def work_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def input_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """Folder of a job's saved copies of one input folder, so that copies of
+    another input are never served for it."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{job_dir(spark, name)}/{key}"
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """Folder of one named job inside :func:`work_dir`."""
     return f"{work_dir(spark)}/{name}"

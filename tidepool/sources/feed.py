@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,13 @@ def body_schema(entity: str) -> T.StructType:
     return T.StructType([T.StructField("payload", payload)])
 
 
+def is_one_object(body: Column) -> Column:
+    """True for a JSON object with nothing after it; parsing alone accepts
+    an object that other text follows."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(alone & F.rtrim(body, F.lit(" \n\r\t")).endswith("}"), F.lit(False))
+
+
 def parse_fetches(feed: DataFrame, entity: str) -> DataFrame:
     """Feed rows of one entity with their parsed payload and a usable flag.
 
@@ -87,17 +94,20 @@ def parse_fetches(feed: DataFrame, entity: str) -> DataFrame:
                     payload.getField("page").alias("payload_page"),
                     payload.getField("max_page").alias("max_page"),
                     payload.getField(entity).alias("records"),
+                    is_one_object(F.col("body")).alias("whole"),
                 )
             )
         ),
     )
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
+        .when(~F.col("whole"), F.lit("unparsed_body"))
         .when(F.col("payload_page").isNull() & F.col("records").isNull(), F.lit("unparsed_body"))
         .when(~F.coalesce(F.col("payload_page") == F.col("page"), F.lit(False)), F.lit("page_mismatch"))
         .when(F.col("records").isNull(), F.lit("no_records_array"))
     )
-    return rows.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+    rows = rows.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+    return rows.drop("whole")
 
 
 def chosen_fetches(parsed: DataFrame) -> DataFrame:
