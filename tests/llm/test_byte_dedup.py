@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from tidepool.llm import byte_dedup
 from tidepool.llm.byte_dedup import remove_repeated_strings
 
 
@@ -51,3 +54,11 @@ def test_missing_ids_long_texts_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in remove_repeated_strings(df).collect())
     assert got == [(0, 0, 0), (1, 0, 0), (2, 0, 0), (2, 300_001, 1)]
     assert remove_repeated_strings(df.limit(0)).count() == 0
+
+
+def test_segments_do_not_depend_on_the_parts(monkeypatch):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abc", k=rng.choice([0, 10, 49, 50, 400]))).encode() for _ in range(40)]
+    whole = byte_dedup.segments(texts)
+    monkeypatch.setattr(byte_dedup, "PART_BYTES", 300)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, byte_dedup.segments(texts), strict=True))

@@ -24,6 +24,8 @@ LENGTH, GRAM = 50, 16
 SPAN = LENGTH - GRAM + 1
 #: Documents of a chunk, and bytes of all texts per bucket of anchors.
 CHUNK_ROWS, BUCKET_BYTES = 256, 16 << 20
+#: Texts are hashed together up to this many bytes, which take about 80 times the room.
+PART_BYTES = 1 << 19
 
 
 def joined_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -49,14 +51,21 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
     Returns each one's first byte in the joined texts, number of strings,
     anchor, content hash and text number."""
+    size = sum(map(len, texts))
+    if size > PART_BYTES and len(texts) > 1:
+        middle = len(texts) // 2
+        start, *left, text = segments(texts[:middle])
+        later, *right, other = segments(texts[middle:])
+        start = np.r_[start, later + sum(map(len, texts[:middle]))]
+        return start, *map(np.concatenate, zip(left, right, strict=True)), np.r_[text, other + middle]
     data = np.frombuffer(b"".join(texts), np.uint8)
-    if len(data) < LENGTH:
+    if size < LENGTH:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
     grams, strings = string_hashes(data)
-    least, size = grams, 1
-    while size * 2 <= SPAN:
-        least, size = np.minimum(least[:-size], least[size:]), size * 2
-    least = np.minimum(least[: len(least) - (SPAN - size)], least[SPAN - size :])
+    least, width = grams, 1
+    while width * 2 <= SPAN:
+        least, width = np.minimum(least[:-width], least[width:]), width * 2
+    least = np.minimum(least[: len(least) - (SPAN - width)], least[SPAN - width :])
     text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     at = np.flatnonzero(text[: len(strings)] == text[LENGTH - 1 :])
     new = np.ones(len(at), bool)
