@@ -25,7 +25,7 @@ def test_equals_all_pairs(spark, monkeypatch, size):
     odd = [None, [], [0.0] * 10, [float("nan")] * 10, [None] * 10, [float("inf")] * 10]
     rows += [(200 + i, v, 1) for i, v in enumerate(odd)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, n int")
-    got = sorted(tuple(r) for r in embedding_dedup.near_duplicate_vectors(df).collect())
+    got = sorted(tuple(r) for r in embedding_dedup.near_duplicate_vectors(df, recall=1).collect())
     expected = [(i, int(links[i].sum()), int(f), i == f) for i, f in enumerate(first)]
     assert got == expected + [(200 + i, 0, 200 + i, True) for i in range(len(odd))]
 
@@ -35,3 +35,18 @@ def test_repeated_ids_and_empty_table(spark):
     got = sorted(tuple(r) for r in embedding_dedup.near_duplicate_vectors(df).collect())
     assert got == [(0, 0, 0, True), (1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False)]
     assert embedding_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_recall_of_links_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LIST_VECTORS", 40)
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    some = unit(rng.normal(size=(1000, 32)))
+    turned = rng.normal(size=some.shape)
+    turned = unit(turned - (turned * some).sum(1, keepdims=True) * some)
+    vectors = np.concatenate([some, 0.901 * some + np.sqrt(1 - 0.901**2) * turned])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(df).collect()}
+    links = (unit(vectors) @ unit(vectors).T >= 0.9).sum(1) - 1
+    assert all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found.values()) >= 0.97 * links.sum()

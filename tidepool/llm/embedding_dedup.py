@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by product quantisation.
 
 Unit vectors are dealt to inverted lists by their nearest coarse centre, and
-what is left of them is coded per subspace. A vector probes every list whose
-radius lets it hold a neighbour. Table lookups give its distances to a list's
-coded vectors; each code's known error tells which pairs cannot be close, and
-the rest are measured by exact cosine. So no link is lost, whatever the
-codebooks are; a better fit only saves work.
+what is left of them is coded per subspace. A vector probes all lists whose
+centres are nearly as close as its own; how nearly is measured on made pairs
+at the threshold, so that the target recall is met. Table lookups give its
+distances to a list's coded vectors; each code's known error tells which pairs
+cannot be close, and the rest are measured by exact cosine. Within the probed
+lists no link is lost, whatever the codebooks are.
 """
 
 from __future__ import annotations
@@ -26,19 +27,25 @@ from tidepool.llm.scratch import save
 #: Centres and codebooks are fitted on about so many vectors; all are indexed.
 SAMPLE_VECTORS = 20_000
 #: Vectors per inverted list, on average, and the most lists there are.
-LIST_VECTORS, MAX_LISTS = 1000, 4096
+LIST_VECTORS, MAX_LISTS = 250, 4096
+#: Share of the pairs at the threshold that must meet in a probed list.
+RECALL = 0.99
 #: Numbers of a vector that one code stands for, and the codes of a subspace.
 SUBSPACE, CODES = 4, 256
 #: Vectors of a block of a list, on average.
 BLOCK_VECTORS = 1024
+#: Vectors whose table lookups run together, few enough for a processor's cache.
+LOOKUP_VECTORS = 128
 
 
 @dataclass
 class Codebooks:
-    """Coarse centres, and per subspace the values of its codes."""
+    """Coarse centres of length one, per subspace the values of its codes, and
+    by how much a probed centre's cosine may be below that of the nearest one."""
 
     centres: np.ndarray
     codes: np.ndarray
+    margin: float
 
     @property
     def dim(self) -> int:
@@ -69,32 +76,50 @@ def k_means(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def fit(sample: np.ndarray, lists: int) -> Codebooks:
+def probe_margin(sample: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> float:
+    """The margin with which vectors probe the lists of their neighbours.
+
+    Every sampled vector gets a neighbour at exactly the threshold's cosine,
+    turned towards the difference of two other vectors, as real ones may be."""
+    rng = np.random.default_rng(11)
+    away = sample[rng.permutation(len(sample))] - sample[rng.permutation(len(sample))]
+    away -= (away * sample).sum(1, keepdims=True) * sample
+    length = np.linalg.norm(away, axis=1)
+    mine, away = sample[length > 1e-6], (away / np.maximum(length, 1e-6)[:, None])[length > 1e-6]
+    if recall >= 1 or not len(mine):
+        return 2.0  # all lists
+    near = mine @ centres.T
+    theirs = ((threshold * mine + math.sqrt(1 - threshold**2) * away) @ centres.T).argmax(1)
+    return float(np.quantile(near.max(1) - near[np.arange(len(near)), theirs], recall)) + 1e-6
+
+
+def fit(sample: np.ndarray, lists: int, threshold: float, recall: float) -> Codebooks:
     centres = k_means(sample, lists)
-    rest = sample - centres[squares(sample, centres).argmin(1)]
+    length = np.linalg.norm(centres, axis=1, keepdims=True)
+    centres = np.where(length > 1e-6, centres / np.maximum(length, 1e-6), sample[: len(centres)])
+    rest = sample - centres[(sample @ centres.T).argmax(1)]
     parts = np.split(rest, sample.shape[1] // SUBSPACE, axis=1)
     books = [k_means(part, CODES) for part in parts]
-    return Codebooks(centres, np.stack(books))
+    return Codebooks(centres, np.stack(books), probe_margin(sample, centres, threshold, recall))
 
 
-def encode(vectors: np.ndarray, books: Codebooks) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's list, codes, distance from the centre, and coding error."""
-    near = squares(vectors, books.centres)
-    lists = near.argmin(1)
+def encode(vectors: np.ndarray, books: Codebooks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's list, codes and coding error."""
+    lists = (vectors @ books.centres.T).argmax(1)
     rest = vectors - books.centres[lists]
     codes = np.stack(
         [squares(part, book).argmin(1) for part, book in zip(np.split(rest, len(books.codes), axis=1), books.codes, strict=True)],
         axis=1,
     ).astype(np.uint8)
     coded = np.concatenate([book[codes[:, i]] for i, book in enumerate(books.codes)], axis=1)
-    return lists, codes, np.linalg.norm(rest, axis=1), np.linalg.norm(rest - coded, axis=1)
+    return lists, codes, np.linalg.norm(rest - coded, axis=1)
 
 
 def looked_up(queries: np.ndarray, codes: np.ndarray, centre: np.ndarray, books: Codebooks) -> np.ndarray:
-    """Distances from exact queries to the coded vectors of one list."""
-    total = np.zeros((len(queries), len(codes)))
+    """Distances from the coded vectors of one list (rows) to exact queries."""
+    total = np.zeros((len(codes), len(queries)), np.float32)
     for i, part in enumerate(np.split(queries - centre, len(books.codes), axis=1)):
-        total += squares(part, books.codes[i])[:, codes[:, i]]
+        total += squares(books.codes[i], part).astype(np.float32)[codes[:, i]]
     return np.sqrt(total)
 
 
@@ -115,7 +140,11 @@ def connecting(links: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def near_duplicate_vectors(
-    df: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding"
+    df: DataFrame,
+    threshold: float = 0.9,
+    recall: float = RECALL,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold`` and group what is linked.
 
@@ -123,7 +152,10 @@ def near_duplicate_vectors(
     ``component_id`` (the smallest id reachable over links) and ``kept`` (the
     row has that id). Vectors that are null, empty or zero, or hold a null or
     non-finite number, link with nothing. Shorter vectors count as ending in
-    zeros; repeated ids are rows of their own; other columns are left out."""
+    zeros; repeated ids are rows of their own; other columns are left out.
+
+    Of the pairs at the threshold, a share of about ``recall`` is found, and
+    more of the closer ones; 1 compares with all lists. No pair below the threshold is linked."""
     spark = df.sparkSession
     rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), usable(F.col(vector_col)).alias("ok"))
     rows = save(rows.withColumn("place", F.monotonically_increasing_id()))
@@ -139,54 +171,52 @@ def near_duplicate_vectors(
     hashed = F.pmod(F.xxhash64("place"), F.lit(1_000_000))
     sample = good.where(hashed <= math.ceil(1_000_000 * SAMPLE_VECTORS / n)).select("vector").toPandas()
     sample = unit_rows(sample["vector"], dim) if len(sample) else np.eye(1, dim)
-    books = fit(sample, min(MAX_LISTS, 1 + n // LIST_VECTORS))
+    books = fit(sample, min(MAX_LISTS, 1 + n // LIST_VECTORS), threshold, recall)
     shared = spark.sparkContext.broadcast(books)
-    reach = math.sqrt(2 - 2 * threshold) + 1e-6
+    reach = math.sqrt(2 - 2 * threshold) + 1e-3  # more than single precision loses
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
                 vectors = unit_rows(part["vector"], dim)
-                lists, codes, away, error = encode(vectors, shared.value)
+                lists, codes, error = encode(vectors, shared.value)
                 yield pd.DataFrame(
                     {
                         "place": part["place"],
                         "list": lists,
-                        "away": away,
                         "error": error,
                         "codes": [c.tobytes() for c in codes],
                         "unit": [v.tobytes() for v in vectors],
                     }
                 )
 
-    coded = save(good.mapInPandas(index, "place long, list int, away double, error double, codes binary, unit binary"))
+    coded = save(good.mapInPandas(index, "place long, list int, error double, codes binary, unit binary"))
     # One row per list, of which there are at most MAX_LISTS.
-    sizes = {r["list"]: r for r in coded.groupBy("list").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect()}
+    sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}
     lists = np.array(sorted(sizes))
-    radii = np.array([sizes[i]["radius"] for i in lists])
-    blocks = F.create_map(*(F.lit(int(x)) for i in lists for x in (i, -(-sizes[i]["n"] // BLOCK_VECTORS))))
+    blocks = F.array(*(F.lit(-(-sizes.get(i, 0) // BLOCK_VECTORS)) for i in range(len(books.centres))))
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
                 vectors = np.frombuffer(b"".join(part["unit"]), np.float64).reshape(-1, dim)
-                away = np.sqrt(squares(vectors, shared.value.centres[lists]))
-                row, column = np.nonzero(away <= radii + reach)
+                near = vectors @ shared.value.centres[lists].T
+                row, column = np.nonzero(near >= near.max(axis=1, keepdims=True) - shared.value.margin)
                 yield part.iloc[row].assign(list=lists[column])
 
     # Tiles are a block of a list's members and a group of all vectors that probe it.
     place = F.xxhash64("place", F.lit(3))
     groups = -(-n // (4 * BLOCK_VECTORS))
-    members = coded.withColumn("block", F.pmod(place, blocks[F.col("list")]).cast("int")).withColumn(
+    members = coded.withColumn("block", F.pmod(place, F.get(blocks, F.col("list"))).cast("int")).withColumn(
         "group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     )
     probes = (
         coded.select("place", "unit", "list")
         .mapInPandas(probe, "place long, unit binary, list int")
         .withColumn("group", F.pmod(place, F.lit(groups)).cast("int"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("list")] - 1)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("list")) - 1)))
     )
 
     def compare(theirs: pd.DataFrame, mine: pd.DataFrame) -> pd.DataFrame:
@@ -196,10 +226,10 @@ def near_duplicate_vectors(
             as_units = lambda frame: np.frombuffer(b"".join(frame["unit"]), np.float64).reshape(-1, dim)
             y, codes = as_units(theirs), np.frombuffer(b"".join(theirs["codes"]), np.uint8).reshape(len(theirs), -1)
             y_ids, error = theirs["place"].to_numpy(), theirs["error"].to_numpy()
-            for at in range(0, len(mine), BLOCK_VECTORS):
-                part = mine.iloc[at : at + BLOCK_VECTORS]
+            for at in range(0, len(mine), LOOKUP_VECTORS):
+                part = mine.iloc[at : at + LOOKUP_VECTORS]
                 x, x_ids = as_units(part), part["place"].to_numpy()
-                links = looked_up(x, codes, books.centres[theirs["list"].iloc[0]], books) - error <= reach
+                links = (looked_up(x, codes, books.centres[theirs["list"].iloc[0]], books) <= error[:, None] + reach).T
                 links &= x_ids[:, None] != y_ids[None, :]
                 some, other = links.any(axis=1), links.any(axis=0)
                 links = links[some][:, other] & (x[some] @ y[other].T >= threshold)
