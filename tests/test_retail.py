@@ -19,6 +19,7 @@ ORACLES = [
     (retail.store_item_monthly_job, retail.STORE_ITEM_MONTHLY_SALES_SQL),
     (retail.average_rank_job, retail.AVERAGE_RANK_SQL),
     (retail.clean_store_job, retail.CLEAN_STORE_SQL),
+    (retail.sales_date_quarantine_job, retail.SALES_DATE_QUARANTINE_SQL),
     (retail.feed_items_job, retail.FEED_ITEMS_LOAD_SQL),
     (retail.feed_stores_job, retail.FEED_STORES_LOAD_SQL),
     (retail.feed_sales_job, retail.FEED_SALES_LOAD_SQL),

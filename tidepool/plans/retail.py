@@ -91,27 +91,6 @@ def combined_from(spark: SparkSession, folder: str) -> DataFrame:
     return combine(sales, feedsrc.items_table(feed), feedsrc.stores_table(feed))
 
 
-CLEAN_COLUMNS = [
-    "store_id",
-    "item_id",
-    "sale_id",
-    "sale_date",
-    "sale_amount",
-    "item_upc14",
-    "item_upc12",
-    "item_brand",
-    "item_name",
-    "item_price",
-    "store_address",
-    "store_zipcode",
-    "store_city",
-    "store_state",
-    "month",
-    "day_of_week",
-    "sales_total",
-]
-
-
 def parse_combined(combined: DataFrame) -> DataFrame:
     """Combined sales with ``parsed`` (timestamp or null) beside the raw text."""
     return combined.withColumn("parsed", parse_sale_date(F.col("sale_date")))
@@ -148,9 +127,9 @@ def clean_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def date_quarantine(combined: DataFrame) -> DataFrame:
-    """Rows whose sale_date is null or unreadable, raw text kept."""
-    return parse_combined(combined).where(F.col("parsed").isNull()).drop("parsed")
+def date_quarantine(parsed: DataFrame) -> DataFrame:
+    """Rows of :func:`parse_combined` whose sale_date is null or unreadable, raw text kept."""
+    return parsed.where(F.col("parsed").isNull()).drop("parsed")
 
 
 def clean_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,22 +313,30 @@ def retail_combined_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_clean_and_quarantine(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Save the clean sales and the sales with unreadable dates as two tables.
+
+    Both come from one saved copy of the combined sales with their parsed
+    dates, so the merge and the joins run once. Returns the two as saved."""
+    staged = store.write_version(parse_combined(combined_from(spark, folder)), f"{table}/parsed")
+    parsed = spark.read.parquet(staged)
+    clean = store.write_version(clean_parsed(parsed), f"{table}/clean")
+    quarantine = store.write_version(date_quarantine(parsed), f"{table}/quarantine")
+    return spark.read.parquet(clean), spark.read.parquet(quarantine)
+
+
 def clean_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the combined sales; save the clean table and the quarantine of
-    unreadable dates in one pass, and return clean rows in time order."""
-    parsed = parse_combined(combined_from(spark, folder)).withColumn(
-        "_part", F.when(F.col("parsed").isNull(), F.lit("quarantine")).otherwise(F.lit("clean"))
-    )
-    staged = parsed.select(
-        "_part",
-        *[c for c in parsed.columns if c not in ("_part",)],
-    )
-    path = store.write_version(staged, job_dir(spark, "clean_store"), partition_by=("_part",))
-    saved = spark.read.parquet(path)
-    clean = clean_parsed(saved.where(F.col("_part") == "clean").drop("_part"))
+    """Clean the combined sales and return them in time order; sales with
+    unreadable dates go to a quarantine table beside the clean one."""
+    clean, _ = save_clean_and_quarantine(spark, folder, job_dir(spark, "clean_store"))
     return clean.orderBy("sale_date", "sale_id")
 
 
+def sales_date_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined sales whose date is missing or unreadable, with its raw text."""
+    return save_clean_and_quarantine(spark, folder, job_dir(spark, "sales_date_quarantine"))[1]
+
+
 def monthly_sales_total_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_totals(clean_from(spark, folder))
 
@@ -690,6 +677,8 @@ FROM parsed WHERE ts IS NOT NULL
 """
 )
 
+SALES_DATE_QUARANTINE_SQL = FEED_CTES_SQL + "SELECT * EXCLUDE (ts) FROM parsed WHERE ts IS NULL"
+
 SALES_QUALITY_REPORT_SQL = (
     FEED_CTES_SQL
     + """,

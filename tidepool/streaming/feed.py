@@ -2,8 +2,8 @@
 
 Each micro-batch of fetched pages is validated like the batch loader does;
 usable sales fetches append their records, with fetch id, fetch time, page
-and position, to a log of feed versions, and unusable fetches go to a
-quarantine. The current sales table is the starting sales log merged with
+and position, to a log of feed versions (a fetch without records appends one
+row without a position), and unusable fetches go to a quarantine. The current sales table is the starting sales log merged with
 the logged versions: per page only its chosen fetch counts (the latest usable
 one), and per sale the newest version wins. Resolving at read time makes the
 result independent of batch sizes and restarts, and equal to the batch merge.
@@ -47,7 +47,7 @@ def _apply_batch(spark: SparkSession, log: str, quarantine: str):
         parsed = feedsrc.parse_fetches(batch, "sales")
         batches.write_batch(feedsrc.unusable_fetches(parsed), quarantine, batch_id)
         records = parsed.where("usable").select(
-            "fetch_id", "page", "fetched_at", F.posexplode("records").alias("position", "r")
+            "fetch_id", "page", "fetched_at", F.posexplode_outer("records").alias("position", "r")
         )
         versions = records.select(
             *[F.col(f"r.{c}").alias(c) for c in feedsrc.SALE_RECORD.fieldNames()],
@@ -71,5 +71,5 @@ def current_sales(spark: SparkSession, base: DataFrame, log: str) -> DataFrame:
     """The sales table: ``base`` merged with every committed feed version."""
     versions = batches.read_committed(spark, log, VERSION_SCHEMA).drop("_batch")
     chosen = versions.groupBy("page").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
-    records = versions.join(chosen, ["page", "fetch_id"], "left_semi")
+    records = versions.join(chosen, ["page", "fetch_id"], "left_semi").where(F.col("position").isNotNull())
     return upsert_sales(base, records)
