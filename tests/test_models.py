@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tidepool.plans import models
@@ -52,3 +53,24 @@ def test_significance_matches_numpy_least_squares(spark):
     assert got.f_stat == pytest.approx(f, rel=1e-9)
     assert list(got.coef) == pytest.approx(list(coef), rel=1e-7)
     assert 0.0 <= got.p < 1e-6
+
+
+def test_home_value_model_learns_a_planted_relation_and_ignores_noise(spark):
+    """Home values are made up for the test."""
+    columns = {name: (F.rand(i) * 10).alias(name) for i, name in enumerate(models.MODEL_FEATURES)}
+    place = F.col("id") % 5
+    split = F.when(place < 3, "train").when(place == 3, "validate").otherwise("test").alias("split")
+    rows = spark.range(300).select(F.col("id").alias("parcelid"), split, F.lit("Orange").alias("county"), *columns.values())
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+
+    def errors(target):
+        data = rows.withColumn(models.TARGET, target)
+        data = spark.createDataFrame(data.collect(), data.schema)
+        mean = data.where("split = 'train'").agg(F.avg(models.TARGET)).first()[0]
+        got = models.home_value_model(data)
+        return got.agg(F.avg((F.col("actual") - F.col("predicted")) ** 2), F.avg((F.col("actual") - mean) ** 2)).first()
+
+    model, mean = errors(F.col("bathroomcnt") * 1000 + F.col("age") * 50 + 7)
+    assert model < 1e-6 * mean
+    model, mean = errors(F.randn(99) * 1000)
+    assert model < 1.05 * mean

@@ -233,9 +233,18 @@ MODEL_FEATURES = [
 ]
 
 
-def home_value_model(splits: DataFrame, seed: int = 3210) -> DataFrame:
-    """Linear regression of home value on the numeric features and a one-hot
-    county, fit on train rows and applied to test rows."""
+#: Ridge penalties to choose from, in standard deviations of the target. The
+#: strongest all but predicts the mean.
+PENALTIES = (0.0, 0.1, 1.0, 10.0, 1000.0)
+
+
+def home_value_model(splits: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
+    """Ridge regression of home value on the numeric features and a one-hot
+    county, fit on train rows and applied to test rows.
+
+    The penalty is the strongest one whose mean squared error on the validate
+    rows is within one standard error of the smallest, so noise is not taken
+    for a relation; the test rows have no say in it."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
@@ -244,16 +253,34 @@ def home_value_model(splits: DataFrame, seed: int = 3210) -> DataFrame:
     complete = F.greatest(*[F.col(c).isNull() for c in needed]) == F.lit(False)
     train = splits.where((F.col("split") == "train") & complete & F.col(TARGET).isNotNull())
     test = splits.where((F.col("split") == "test") & complete)
-    pipe = Pipeline(
+    validate = splits.where((F.col("split") == "validate") & complete & F.col(TARGET).isNotNull())
+    spread = train.agg(F.stddev_samp(TARGET)).first()[0] or 1.0
+    encode = Pipeline(
         stages=[
             StringIndexer(inputCol="county", outputCol="_county_idx", handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=["_county_idx"], outputCols=["_county_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=[*MODEL_FEATURES, "_county_vec"], outputCol="_features"),
-            LinearRegression(featuresCol="_features", labelCol=TARGET, solver="normal", regParam=0.0),
         ]
-    )
-    model = pipe.fit(train)
-    return model.transform(test).select(
+    ).fit(train)
+    train, validate = encode.transform(train), encode.transform(validate)
+    models = [
+        LinearRegression(featuresCol="_features", labelCol=TARGET, solver="normal", regParam=p * spread).fit(train)
+        for p in sorted(penalties, reverse=True)
+    ]
+    # One pass over the validate rows gives the errors of all models.
+    scored = validate
+    for i, model in enumerate(models):
+        scored = model.setPredictionCol(f"_p{i}").transform(scored)
+    squared = [(F.col(f"_p{i}") - F.col(TARGET)) ** 2 for i in range(len(models))]
+    errors = scored.agg(
+        *[F.struct(F.avg(e).alias("mean"), (F.stddev_samp(e) / F.sqrt(F.count(e))).alias("off")) for e in squared]
+    ).first()
+    best = 0
+    if errors[0]["mean"] is not None:
+        least = min(errors, key=lambda e: e["mean"])
+        limit = least["mean"] + (least["off"] or 0.0)
+        best = next(i for i, e in enumerate(errors) if e["mean"] <= limit)
+    return models[best].setPredictionCol("prediction").transform(encode.transform(test)).select(
         "parcelid", F.col(TARGET).alias("actual"), F.col("prediction").alias("predicted")
     )
 
