@@ -45,3 +45,10 @@ def test_repeated_rows_long_texts_and_no_rows(spark):
     got = sorted((r.doc_id or 0, len(r.text), r.n_lines_removed) for r in remove_repeated_lines(df).collect())
     assert got == [(0, 5, 0), (1, 0, 3000), (1, len(long), 0), (2, 0, 3000)]
     assert remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_one_repeated_line_is_enough_but_not_a_trivial_one(spark):
+    texts = [f"text {i}\n\n}}\nmiddle {i}\nAll rights are reserved.\nown line {i}" for i in range(3)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in remove_repeated_lines(df).orderBy("doc_id").collect()]
+    assert got == texts[:1] + [t.replace("All rights are reserved.\n", "") for t in texts[1:]]

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.scratch import save
 
-#: Characters, line feeds included, from which a repeated run is deleted.
-MIN_CHARS = 100
+#: Characters, line feeds included, from which a repeated run is deleted. One line
+#: of a few words is enough; blank lines, brackets and single words alone are not.
+MIN_CHARS = 20
 
 POSITION = ["id", "row", "line"]
 
