@@ -47,6 +47,19 @@ def test_literals_are_scored_by_the_name_they_reach():
     assert literals("a = b\nb = a\npassword = a") == []
 
 
+def test_names_stand_for_their_latest_value():
+    assert literals('V = "plain"\nV = "Zk3.vQ9-pL"\npassword = V') == ["Zk3.vQ9-pL"]
+    assert literals('V = "Zk3.vQ"\nV = V + "9-pLxx"\npassword = V\nV = "other"') == ["Zk3.vQ", "9-pLxx"]
+    assert literals("password = V\nV = 'Zk3.vQ9-pL'") == ["Zk3.vQ9-pL"]
+
+
+def test_types_are_not_values():
+    assert literals('host: str = "localhost"\npassword: str = "Zk3.vQ9-pL"') == ["Zk3.vQ9-pL"]
+    assert literals('password: Optional[str] = "Zk3.vQ9-pL"\ntoken:str="Yk3.vQ9-pL"') == ["Zk3.vQ9-pL", "Yk3.vQ9-pL"]
+    assert literals('host: str = "Zk3.vQ9-pL"\npassword: str\n') == []
+    assert literals('options: password = "Zk3.vQ9-pL"') == ["Zk3.vQ9-pL"]
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [
         (1, None, "a"),

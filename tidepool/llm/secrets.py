@@ -1,8 +1,8 @@
 """Secret scans: patterns, and literals assigned to sensitive names.
 
 Source code and configuration are lexed into name-value pairs. Values are
-literals, names, or a sum of both; names stand for the constants assigned to
-them anywhere in the text. A literal is reported when it ends up in a target
+literals, names, or a sum of both; a name stands for what was last assigned to
+it before, or else for what is first assigned to it after. A literal is reported when it ends up in a target
 whose name says that it is a secret and it looks like one.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +32,11 @@ _OPERATOR = re.compile(r":=|=>|[:=]")
 _TERM = re.compile(
     r"[ \t]*(?:\"((?:[^\"\\\n]|\\.)*)\"|'((?:[^'\\\n]|\\.)*)'|([^\s\"'`,;+(){}\[\]<>=:]+=*))"
 )
+#: What is between the colon and the value in "name: type = value".
+_TYPE = re.compile(
+    r"[ \t]*&?[A-Za-z_][\w.]*(?:[\[<][^\n=]{0,100}[\]>])?(?:[ \t]*\|[ \t]*[\w.]+){0,9}"
+    r"(?:[ \t]+(=)(?![=>])|(=)(?=[\"']))"
+)
 _PLUS = re.compile(r"[ \t]*\+")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _REFERENCE = re.compile(r"(?:\$\{?|process\.env\.|self\.|this\.)?([A-Za-z_]\w*)\}?")
@@ -82,50 +88,72 @@ def _name_before(text: str, end: int) -> str:
     return text[start:end]
 
 
-def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int, str, bool]]]]:
-    """Name-value pairs. A value is a list of terms: start, end, text, quoted."""
-    at = 0
+def _terms(text: str, end: int) -> tuple[list[tuple[int, int, str, bool]], int]:
+    """The terms of the value that starts there, and where it ends."""
+    terms = []
+    while term := _TERM.match(text, end):
+        group = term.lastindex
+        terms.append((*term.span(group), term[group], group < 3))
+        end = term.end()
+        plus = _PLUS.match(text, end)
+        if plus is None:
+            break
+        end = plus.end()
+    return terms, end
+
+
+def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int, str, bool]], bool]]:
+    """Name, value, and whether the name is the type in ``name: type = value``.
+
+    A value is a list of terms: start, end, text, quoted. A value after a type
+    belongs to the name before it. It is given for the type as well, which may
+    be a name after all, as in ``options: password = value``."""
+    at, type_end = 0, -1
     while found := _OPERATOR.search(text, at):
         at = found.end()
         name = _name_before(text, found.start())
         if not name:
             continue
-        terms, end = [], at
-        while term := _TERM.match(text, end):
-            group = term.lastindex
-            terms.append((*term.span(group), term[group], group < 3))
-            end = term.end()
-            plus = _PLUS.match(text, end)
-            if plus is None:
-                break
-            end = plus.end()
+        typed = _TYPE.match(text, at) if found[0] == ":" else None
+        if typed and (terms := _terms(text, typed.end())[0]):
+            type_end = typed.end()
+            yield name, terms, False
+            continue
+        terms, end = _terms(text, at)
         if terms:
+            is_type = at == type_end
             # A bare value can be the name of a further assignment, as in a=b=c.
             at = end if terms[-1][3] else at
-            yield name, terms
+            yield name, terms, is_type
 
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that reach a target with a sensitive name."""
-    pairs = list(assignments(text))
-    constants = {}
-    for name, terms in pairs:
-        constants.setdefault(name, terms)
-        constants.setdefault(name.rpartition(".")[2], terms)
+    names, values, places = [], [], defaultdict(list)
+    for i, (name, terms, is_type) in enumerate(assignments(text)):
+        names.append(name)
+        values.append(terms)
+        if not is_type:
+            for key in {name, name.rpartition(".")[2]}:
+                places[key].append(i)
     found = set()
-    for name, terms in pairs:
+    for i, name in enumerate(names):
         weight = name_score(name)
         if weight <= MIN_SCORE - 1:
             continue
-        parts, todo, seen = [], list(reversed(terms)), {name}
+        parts, todo, seen = [], [(i, term) for term in reversed(values[i])], {i}
         while todo:
-            start, end, value, quoted = todo.pop()
+            at, (start, end, value, quoted) = todo.pop()
             ref = None if quoted else _REFERENCE.fullmatch(value)
-            if ref and ref[1] in constants and ref[1] not in seen:
-                seen.add(ref[1])
-                todo.extend(reversed(constants[ref[1]]))
+            given = places.get(ref[1]) if ref else None
+            source = given[max(bisect_left(given, at) - 1, 0)] if given else i
+            if source not in seen:
+                seen.add(source)
+                todo.extend((source, term) for term in reversed(values[source]))
             elif quoted or not ref or any(c.isdigit() for c in value):
                 parts.append((start, end, value))
+        # Later uses of the name need not follow its references again.
+        values[i] = [(*part, True) for part in parts]
         if weight + literal_score("".join(p[2] for p in parts)) >= MIN_SCORE:
             found.update((start, end) for start, end, _ in parts if end > start)
     return sorted(found)
