@@ -60,6 +60,12 @@ def test_types_are_not_values():
     assert literals('options: password = "Zk3.vQ9-pL"') == ["Zk3.vQ9-pL"]
 
 
+def test_quoted_keys_are_names():
+    text = 'config["password"] = "Zk3.vQ9-pL"\nos.environ[\'API_KEY\'] = \'Yk3.vQ9-pL\''
+    assert literals(text) == ["Zk3.vQ9-pL", "Yk3.vQ9-pL"]
+    assert literals('names = ["a", "password"] = "Zk3.vQ9-pL"') == []
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [
         (1, None, "a"),

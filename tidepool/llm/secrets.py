@@ -78,8 +78,12 @@ def literal_score(value: str) -> float:
 
 
 def _name_before(text: str, end: int) -> str:
+    """The name that ends there; of a subscript, as in ``a["name"]``, its quoted key."""
     while end and text[end - 1] in " \t":
         end -= 1
+    if text[max(end - 2, 0) : end] in ('"]', "']"):
+        start = text.rfind(text[end - 2], 0, end - 2)
+        return text[start + 1 : end - 2] if start > 0 and text[start - 1] == "[" else ""
     if end and text[end - 1] in "\"'":
         end -= 1
     start = end
