@@ -25,8 +25,12 @@ def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: null, without letters, or undecided."""
+    """Drop documents in no known language: null, without letters, or undecided.
+
+    If no text has a language to learn from, every document with letters stays."""
     model = language.fit(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.predictor(spark, model)("text")["score"] >= MIN_LANGUAGE_SCORE)
 
 

@@ -47,3 +47,10 @@ def test_no_documents(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(os.path.join(tmp_path, "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_stay_without_labelled_languages(spark, tmp_path):
+    rows = [(0, None, None), (1, "12 34 !", None), (2, "the end", None), (3, "été", None), (4, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in left.collect()} == {2, 3}
