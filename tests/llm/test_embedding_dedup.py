@@ -50,3 +50,5 @@ def test_recall_of_links_at_the_threshold(spark, monkeypatch):
     links = (unit(vectors) @ unit(vectors).T >= 0.9).sum(1) - 1
     assert all(found[i] <= n for i, n in enumerate(links))
     assert sum(found.values()) >= 0.97 * links.sum()
+    # Each vector's only neighbour is its turned copy.
+    assert all(found[i] == found[i + 1000] for i in range(1000) if links[i] == links[i + 1000] == 1)

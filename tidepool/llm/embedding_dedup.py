@@ -6,7 +6,8 @@ centres are nearly as close as its own; how nearly is measured on made pairs
 at the threshold, so that the target recall is met. Table lookups give its
 distances to a list's coded vectors; each code's known error tells which pairs
 cannot be close, and the rest are measured by exact cosine. Within the probed
-lists no link is lost, whatever the codebooks are.
+lists no link is lost, whatever the codebooks are. A link that either vector
+finds counts for both.
 """
 
 from __future__ import annotations
@@ -103,16 +104,24 @@ def fit(sample: np.ndarray, lists: int, threshold: float, recall: float) -> Code
     return Codebooks(centres, np.stack(books), probe_margin(sample, centres, threshold, recall))
 
 
-def encode(vectors: np.ndarray, books: Codebooks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's list, codes and coding error."""
-    lists = (vectors @ books.centres.T).argmax(1)
+def encode(vectors: np.ndarray, books: Codebooks) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's list, codes, coding error, and the lists it probes, a bit for each list."""
+    near = vectors @ books.centres.T
+    lists = near.argmax(1)
+    probed = np.packbits(near >= near.max(axis=1, keepdims=True) - books.margin, axis=1)
     rest = vectors - books.centres[lists]
     codes = np.stack(
         [squares(part, book).argmin(1) for part, book in zip(np.split(rest, len(books.codes), axis=1), books.codes, strict=True)],
         axis=1,
     ).astype(np.uint8)
     coded = np.concatenate([book[codes[:, i]] for i, book in enumerate(books.codes)], axis=1)
-    return lists, codes, np.linalg.norm(rest - coded, axis=1)
+    return lists, codes, np.linalg.norm(rest - coded, axis=1), probed
+
+
+def probes_of(bits: pd.Series, lists: int) -> np.ndarray:
+    """Whether each vector (rows) probes each list."""
+    packed = np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1)
+    return np.unpackbits(packed, axis=1, count=lists).astype(bool)
 
 
 def looked_up(queries: np.ndarray, codes: np.ndarray, centre: np.ndarray, books: Codebooks) -> np.ndarray:
@@ -180,7 +189,7 @@ def near_duplicate_vectors(
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
                 vectors = unit_rows(part["vector"], dim)
-                lists, codes, error = encode(vectors, shared.value)
+                lists, codes, error, probed = encode(vectors, shared.value)
                 yield pd.DataFrame(
                     {
                         "place": part["place"],
@@ -188,10 +197,11 @@ def near_duplicate_vectors(
                         "error": error,
                         "codes": [c.tobytes() for c in codes],
                         "unit": [v.tobytes() for v in vectors],
+                        "probed": [p.tobytes() for p in probed],
                     }
                 )
 
-    coded = save(good.mapInPandas(index, "place long, list int, error double, codes binary, unit binary"))
+    coded = save(good.mapInPandas(index, "place long, list int, error double, codes binary, unit binary, probed binary"))
     # One row per list, of which there are at most MAX_LISTS.
     sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}
     lists = np.array(sorted(sizes))
@@ -201,10 +211,8 @@ def near_duplicate_vectors(
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
-                vectors = np.frombuffer(b"".join(part["unit"]), np.float64).reshape(-1, dim)
-                near = vectors @ shared.value.centres[lists].T
-                row, column = np.nonzero(near >= near.max(axis=1, keepdims=True) - shared.value.margin)
-                yield part.iloc[row].assign(list=lists[column])
+                row, column = np.nonzero(probes_of(part["probed"], len(shared.value.centres))[:, lists])
+                yield part[["place", "unit", "home"]].iloc[row].assign(list=lists[column])
 
     # Tiles are a block of a list's members and a group of all vectors that probe it.
     place = F.xxhash64("place", F.lit(3))
@@ -213,8 +221,8 @@ def near_duplicate_vectors(
         "group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     )
     probes = (
-        coded.select("place", "unit", "list")
-        .mapInPandas(probe, "place long, unit binary, list int")
+        coded.select("place", "unit", F.col("list").alias("home"), "probed")
+        .mapInPandas(probe, "place long, unit binary, home int, list int")
         .withColumn("group", F.pmod(place, F.lit(groups)).cast("int"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("list")) - 1)))
     )
@@ -226,16 +234,20 @@ def near_duplicate_vectors(
             as_units = lambda frame: np.frombuffer(b"".join(frame["unit"]), np.float64).reshape(-1, dim)
             y, codes = as_units(theirs), np.frombuffer(b"".join(theirs["codes"]), np.uint8).reshape(len(theirs), -1)
             y_ids, error = theirs["place"].to_numpy(), theirs["error"].to_numpy()
+            probed, y_links = probes_of(theirs["probed"], len(books.centres)).T, np.zeros(len(theirs), np.int64)
             for at in range(0, len(mine), LOOKUP_VECTORS):
                 part = mine.iloc[at : at + LOOKUP_VECTORS]
                 x, x_ids = as_units(part), part["place"].to_numpy()
                 links = (looked_up(x, codes, books.centres[theirs["list"].iloc[0]], books) <= error[:, None] + reach).T
-                links &= x_ids[:, None] != y_ids[None, :]
+                # A pair that meets twice, as each probes the other's list, counts where x is the smaller.
+                links &= (x_ids[:, None] < y_ids[None, :]) | ~probed[part["home"].to_numpy()]
                 some, other = links.any(axis=1), links.any(axis=0)
                 links = links[some][:, other] & (x[some] @ y[other].T >= threshold)
                 x_ids, found = x_ids[some], y_ids[other]
+                y_links[other] += links.sum(axis=0)
                 out += ((int(i), None, int(c)) for i, c in zip(x_ids, links.sum(axis=1), strict=True) if c)
                 out += ((int(x_ids[a]), int(found[b]), 0) for a, b in connecting(links))
+            out += ((int(i), None, int(c)) for i, c in zip(y_ids, y_links, strict=True) if c)
         return pd.DataFrame(out, columns=["a", "b", "n"]).astype({"a": "Int64", "b": "Int64", "n": "Int64"})
 
     keys = ["list", "block", "group"]
