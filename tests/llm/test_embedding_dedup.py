@@ -52,3 +52,16 @@ def test_recall_of_links_at_the_threshold(spark, monkeypatch):
     assert sum(found.values()) >= 0.97 * links.sum()
     # Each vector's only neighbour is its turned copy.
     assert all(found[i] == found[i + 1000] for i in range(1000) if links[i] == links[i + 1000] == 1)
+
+
+def test_recall_with_few_sampled_vectors_per_list():
+    rng = np.random.default_rng(6)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    groups = rng.normal(size=(2000, 64))
+    vectors = unit(groups[rng.integers(0, 2000, 8000)] + 0.3 * rng.normal(size=(8000, 64)))
+    books = embedding_dedup.fit(vectors[:4000], 800, 0.9, 0.99)
+    some, away = vectors[4000:], rng.permutation(vectors)[:4000] - rng.permutation(vectors)[:4000]
+    away = unit(away - (away * some).sum(1, keepdims=True) * some)
+    near = some @ books.centres.T
+    theirs = ((0.9 * some + np.sqrt(1 - 0.9**2) * away) @ books.centres.T).argmax(1)
+    assert np.mean(near[np.arange(4000), theirs] >= near.max(axis=1) - books.margin) >= 0.98

@@ -25,8 +25,9 @@ from tidepool.llm.components import components
 from tidepool.llm.neighbours import usable
 from tidepool.llm.scratch import save
 
-#: Centres and codebooks are fitted on about so many vectors; all are indexed.
-SAMPLE_VECTORS = 20_000
+#: Centres, codebooks and margin come from about so many vectors, and from so many
+#: for each list if that is more; all are indexed.
+SAMPLE_VECTORS, SAMPLE_PER_LIST = 20_000, 16
 #: Vectors per inverted list, on average, and the most lists there are.
 LIST_VECTORS, MAX_LISTS = 250, 4096
 #: Share of the pairs at the threshold that must meet in a probed list.
@@ -67,12 +68,18 @@ def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1)[None, :] - 2 * (a @ b.T), 0)
 
 
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The centre nearest to each point, for a bounded number of points at a time."""
+    parts = [squares(points[at : at + 2000], centres).argmin(1) for at in range(0, len(points), 2000)]
+    return np.concatenate(parts)
+
+
 def k_means(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     centres = points[np.random.default_rng(5).permutation(len(points))[:k]].copy()
     for _ in range(rounds):
-        nearest = squares(points, centres).argmin(1)
-        order = np.argsort(nearest, kind="stable")
-        found, first = np.unique(nearest[order], return_index=True)
+        own = nearest(points, centres)
+        order = np.argsort(own, kind="stable")
+        found, first = np.unique(own[order], return_index=True)
         centres[found] = np.add.reduceat(points[order], first) / np.diff([*first, len(points)])[:, None]
     return centres
 
@@ -81,7 +88,9 @@ def probe_margin(sample: np.ndarray, centres: np.ndarray, threshold: float, reca
     """The margin with which vectors probe the lists of their neighbours.
 
     Every sampled vector gets a neighbour at exactly the threshold's cosine,
-    turned towards the difference of two other vectors, as real ones may be."""
+    turned towards the difference of two other vectors, as real ones may be.
+    The centres must not be fitted on the sample: they are closer to their own
+    vectors than to others."""
     rng = np.random.default_rng(11)
     away = sample[rng.permutation(len(sample))] - sample[rng.permutation(len(sample))]
     away -= (away * sample).sum(1, keepdims=True) * sample
@@ -89,19 +98,22 @@ def probe_margin(sample: np.ndarray, centres: np.ndarray, threshold: float, reca
     mine, away = sample[length > 1e-6], (away / np.maximum(length, 1e-6)[:, None])[length > 1e-6]
     if recall >= 1 or not len(mine):
         return 2.0  # all lists
-    near = mine @ centres.T
-    theirs = ((threshold * mine + math.sqrt(1 - threshold**2) * away) @ centres.T).argmax(1)
-    return float(np.quantile(near.max(1) - near[np.arange(len(near)), theirs], recall)) + 1e-6
+    own = nearest(mine, centres)
+    theirs = nearest(threshold * mine + math.sqrt(1 - threshold**2) * away, centres)
+    return float(np.quantile((mine * (centres[own] - centres[theirs])).sum(1), recall)) + 1e-6
 
 
 def fit(sample: np.ndarray, lists: int, threshold: float, recall: float) -> Codebooks:
+    """Centres and codes from three quarters of the sample, the margin from the rest."""
+    mixed = sample[np.random.default_rng(7).permutation(len(sample))]
+    held_out, sample = np.split(mixed, [len(mixed) // 4])
     centres = k_means(sample, lists)
     length = np.linalg.norm(centres, axis=1, keepdims=True)
     centres = np.where(length > 1e-6, centres / np.maximum(length, 1e-6), sample[: len(centres)])
-    rest = sample - centres[(sample @ centres.T).argmax(1)]
+    rest = sample - centres[nearest(sample, centres)]
     parts = np.split(rest, sample.shape[1] // SUBSPACE, axis=1)
     books = [k_means(part, CODES) for part in parts]
-    return Codebooks(centres, np.stack(books), probe_margin(sample, centres, threshold, recall))
+    return Codebooks(centres, np.stack(books), probe_margin(held_out, centres, threshold, recall))
 
 
 def encode(vectors: np.ndarray, books: Codebooks) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -178,9 +190,11 @@ def near_duplicate_vectors(
 
     dim = -(-longest // SUBSPACE) * SUBSPACE
     hashed = F.pmod(F.xxhash64("place"), F.lit(1_000_000))
-    sample = good.where(hashed <= math.ceil(1_000_000 * SAMPLE_VECTORS / n)).select("vector").toPandas()
+    lists = min(MAX_LISTS, 1 + n // LIST_VECTORS)
+    wanted = max(SAMPLE_VECTORS, SAMPLE_PER_LIST * lists)
+    sample = good.where(hashed <= math.ceil(1_000_000 * wanted / n)).select("vector").toPandas()
     sample = unit_rows(sample["vector"], dim) if len(sample) else np.eye(1, dim)
-    books = fit(sample, min(MAX_LISTS, 1 + n // LIST_VECTORS), threshold, recall)
+    books = fit(sample, lists, threshold, recall)
     shared = spark.sparkContext.broadcast(books)
     reach = math.sqrt(2 - 2 * threshold) + 1e-3  # more than single precision loses
 
@@ -204,15 +218,15 @@ def near_duplicate_vectors(
     coded = save(good.mapInPandas(index, "place long, list int, error double, codes binary, unit binary, probed binary"))
     # One row per list, of which there are at most MAX_LISTS.
     sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}
-    lists = np.array(sorted(sizes))
+    filled = np.array(sorted(sizes))
     blocks = F.array(*(F.lit(-(-sizes.get(i, 0) // BLOCK_VECTORS)) for i in range(len(books.centres))))
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
-                row, column = np.nonzero(probes_of(part["probed"], len(shared.value.centres))[:, lists])
-                yield part[["place", "unit", "home"]].iloc[row].assign(list=lists[column])
+                row, column = np.nonzero(probes_of(part["probed"], len(shared.value.centres))[:, filled])
+                yield part[["place", "unit", "home"]].iloc[row].assign(list=filled[column])
 
     # Tiles are a block of a list's members and a group of all vectors that probe it.
     place = F.xxhash64("place", F.lit(3))
