@@ -12,6 +12,7 @@ by row (Gustavson's algorithm), many texts at a time.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -22,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidepool.llm.byte_bpe import pack_ids, tokenizer_file
+from tidepool.llm.byte_bpe import tokenizer_file
 from tidepool.llm.packing import byte_letters, load_tokenizer
 from tidepool.llm.scratch import save
 
 #: Texts are aligned in parts of about this many characters, whole texts each.
 PART_CHARS = 1 << 18
 #: Ids of this many distinct words are remembered by a task.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 #: Texts whose links are counted together before they are shuffled.
 BLOCK_ROWS = 500
 
@@ -120,8 +121,8 @@ class PairEncoder(dict):
         if not word.startswith(" "):
             b = b[1:]  # the space that the tokenizer puts before every text
         wanted = word.encode()
-        exact = b"".join(self.a_bytes[i] for i in a) == wanted == b"".join(self.b_bytes[i] for i in b)
-        self[word] = found = (pack_ids(a), pack_ids(b)) if exact else None
+        exact = b"".join(map(self.a_bytes.__getitem__, a)) == wanted == b"".join(map(self.b_bytes.__getitem__, b))
+        self[word] = found = (array("I", a).tobytes(), array("I", b).tobytes()) if exact else None
         return found
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
