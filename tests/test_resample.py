@@ -27,6 +27,8 @@ ROWS = [
 def _label(ts: pd.Timestamp, freq: str) -> dt.date:
     if freq == "D":
         return ts.date()
+    if freq == "W":
+        return ts.date() + dt.timedelta(days=6 - ts.weekday())
     if freq == "M":
         return (ts + pd.offsets.MonthEnd(0)).date()
     return dt.date(ts.year, 12, 31)
@@ -35,6 +37,8 @@ def _label(ts: pd.Timestamp, freq: str) -> dt.date:
 def _next_label(label: dt.date, freq: str) -> dt.date:
     if freq == "D":
         return label + dt.timedelta(days=1)
+    if freq == "W":
+        return label + dt.timedelta(days=7)
     if freq == "M":
         return (pd.Timestamp(label) + pd.offsets.MonthEnd(1)).date()
     return dt.date(label.year + 1, 12, 31)
@@ -56,7 +60,7 @@ def _brute_force(freq: str) -> set[tuple]:
     return out
 
 
-@pytest.mark.parametrize("freq", ["D", "M", "Y"])
+@pytest.mark.parametrize("freq", ["D", "W", "M", "Y"])
 def test_resample_fills_every_gap(spark, freq):
     df = spark.createDataFrame(ROWS, "k string, ts timestamp, v double")
     got = resample(

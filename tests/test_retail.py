@@ -17,6 +17,9 @@ ORACLES = [
     (retail.feed_audit_job, retail.FEED_PAGE_AUDIT_SQL),
     (retail.store_daily_sales_job, retail.STORE_DAILY_SALES_SQL),
     (retail.store_item_monthly_job, retail.STORE_ITEM_MONTHLY_SALES_SQL),
+    (retail.store_item_weekly_job, retail.STORE_ITEM_WEEKLY_SALES_SQL),
+    (retail.brand_sales_by_state_job, retail.BRAND_SALES_BY_STATE_SQL),
+    (retail.sales_change_log_job, retail.SALES_CHANGE_LOG_SQL),
     (retail.average_rank_job, retail.AVERAGE_RANK_SQL),
     (retail.clean_store_job, retail.CLEAN_STORE_SQL),
     (retail.sales_date_quarantine_job, retail.SALES_DATE_QUARANTINE_SQL),
@@ -32,3 +35,11 @@ ORACLES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(job(spark, path), sql, path)
+
+
+def test_change_log_turns_the_old_log_into_the_new_one(spark, odd):
+    log = retail.load(spark, odd, "store_sales").select(*retail.SALE_COLUMNS).distinct()
+    changes = retail.sales_change_log_job(spark, odd)
+    replaced = log.join(changes.where("change = 'changed'"), "sale_id", "left_anti").unionByName(changes.select(*log.columns))
+    merged = retail.sales_upsert_job(spark, odd).drop("source")
+    assert replaced.exceptAll(merged).count() == merged.exceptAll(replaced).count() == 0

@@ -20,6 +20,7 @@ ORACLES = [
     (temps.station_latest_readings_job, temps.STATION_LATEST_READINGS_SQL),
     (power.clean_power_job, power.CLEAN_POWER_SQL),
     (power.power_monthly_job, power.POWER_MONTHLY_SQL),
+    (power.power_trend_job, power.POWER_TREND_SQL),
 ]
 
 

@@ -1,7 +1,8 @@
-"""Calendar resampling: aggregate by day, month or year, with empty periods.
+"""Calendar resampling: aggregate by day, week, month or year, with empty periods.
 
 Periods are labelled the way calendar resampling conventionally labels them:
-a day by its date, a month by its last day and a year by 31 December. With
+a day by its date, a week (Monday to Sunday) by its Sunday, a month by its last
+day and a year by 31 December. With
 ``dense=True`` every period between a series' first and last period gets a
 row; sums and counts of an empty period are 0 and other aggregates are null.
 
@@ -25,31 +26,35 @@ PERIOD = "period"
 
 
 def period_label(ts: Column, freq: str) -> Column:
-    """Date label of the period holding ``ts`` for freq 'D', 'M' or 'Y'."""
+    """Date label of the period holding ``ts`` for freq 'D', 'W', 'M' or 'Y'."""
     if freq == "D":
         return F.to_date(ts)
+    if freq == "W":
+        return _label_of_start(F.trunc(ts, "WEEK"), freq)
     if freq == "M":
         return month_end(ts)
     if freq == "Y":
         return year_end(ts)
-    raise ValueError(f"unknown frequency {freq!r}; use 'D', 'M' or 'Y'")
+    raise ValueError(f"unknown frequency {freq!r}; use 'D', 'W', 'M' or 'Y'")
 
 
 def _step(freq: str) -> Column:
-    return F.expr({"D": "INTERVAL 1 DAY", "M": "INTERVAL 1 MONTH", "Y": "INTERVAL 1 YEAR"}[freq])
+    return F.expr({"D": "INTERVAL 1 DAY", "W": "INTERVAL 7 DAY", "M": "INTERVAL 1 MONTH", "Y": "INTERVAL 1 YEAR"}[freq])
 
 
 def _period_start(label: Column, freq: str) -> Column:
-    """First day of the period a label names (labels are days, month ends or
-    year ends)."""
+    """First day of the period a label names (labels are days, Sundays, month
+    ends or year ends)."""
     if freq == "D":
         return label
-    return F.trunc(label, "MM" if freq == "M" else "YYYY")
+    return F.trunc(label, {"W": "WEEK", "M": "MM", "Y": "YYYY"}[freq])
 
 
 def _label_of_start(start: Column, freq: str) -> Column:
     if freq == "D":
         return start
+    if freq == "W":
+        return F.date_add(start, 6)
     if freq == "M":
         return F.last_day(start)
     return F.make_date(F.year(start), F.lit(12), F.lit(31))

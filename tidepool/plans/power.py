@@ -7,7 +7,9 @@ with their raw text rather than dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +17,7 @@ from tidepool.functions.dates import parse_day
 from tidepool.operators.resample import resample
 from tidepool.session import job_dir
 from tidepool.sources import store
-from tidepool.sources.csv import read_csv_by_header
+from tidepool.sources.csv import land_urls, read_csv_by_header
 from tidepool.sources.tables import load
 
 MEASURES = ["consumption", "wind", "solar", "wind_solar"]
@@ -61,6 +63,26 @@ def monthly(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def trend_and_seasonality(months: DataFrame, value: str = "consumption_mean") -> DataFrame:
+    """Split each area's monthly values into trend, yearly seasonality and remainder.
+
+    The trend is the mean of the twelve months around a month, half of each
+    outer one of thirteen; it is null if one of them is absent or null. The
+    seasonal part of a calendar month is its mean distance from the trend over
+    all years, less the mean of these over the calendar months."""
+    number = F.year("period") * 12 + F.month("period")
+    area = Window.partitionBy("area").orderBy("_number")
+    year, inner = area.rangeBetween(-6, 6), area.rangeBetween(-5, 5)
+    trend = (F.sum(value).over(year) + F.sum(value).over(inner)) / 24
+    rows = months.select("area", "period", value, number.alias("_number"), F.month("period").alias("_month"))
+    rows = rows.withColumn("trend", F.when(F.count(value).over(year) == 13, trend))
+    by_month = rows.groupBy("area", "_month").agg(F.avg(F.col(value) - F.col("trend")).alias("_off"))
+    seasonal = F.col("_off") - F.avg("_off").over(Window.partitionBy("area"))
+    return rows.join(by_month.select("area", "_month", seasonal.alias("seasonal")), ["area", "_month"]).select(
+        "area", "period", value, "trend", "seasonal", (F.col(value) - F.col("trend") - F.col("seasonal")).alias("remainder")
+    )
+
+
 def clean_power_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the power series, quarantine unreadable dates, order by area, date."""
     raw = load(spark, folder, "power_daily")
@@ -72,6 +94,10 @@ def power_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly(clean(load(spark, folder, "power_daily")))
 
 
+def power_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return trend_and_seasonality(monthly(clean(load(spark, folder, "power_daily"))))
+
+
 POWER_SCHEMA = T.StructType(
     [
         T.StructField("area", T.StringType()),
@@ -87,6 +113,11 @@ def power_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_by_header(spark, folder, POWER_SCHEMA)
 
 
+def power_url_load(spark: SparkSession, urls: Sequence[str], table: str) -> DataFrame:
+    """Save a copy of the power CSV files at ``urls`` under ``table`` and load them."""
+    return power_csv_load(spark, land_urls(spark, urls, table))
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 _PARSED_POWER = """parsed AS (
@@ -122,3 +153,19 @@ SELECT area, period, coalesce(days, 0) AS days, coalesce(consumption_sum, 0) AS
        coalesce(wind_sum, 0) AS wind_sum, coalesce(solar_sum, 0) AS solar_sum, consumption_mean
 FROM spine LEFT JOIN monthly USING (area, period)
 """
+
+POWER_TREND_SQL = f"""
+WITH months AS ({POWER_MONTHLY_SQL}),
+trends AS (
+  SELECT m.area, m.period, m.consumption_mean,
+         CASE WHEN count(o.consumption_mean) = 13 THEN
+           sum(o.consumption_mean * CASE WHEN abs(datediff('month', m.period, o.period)) = 6 THEN 0.5 ELSE 1 END) / 12
+         END AS trend
+  FROM months m JOIN months o ON m.area = o.area AND abs(datediff('month', m.period, o.period)) <= 6
+  GROUP BY ALL
+),
+off AS (SELECT area, month(period) AS month, avg(consumption_mean - trend) AS off FROM trends GROUP BY ALL),
+seasons AS (SELECT area, month, off - avg(off) OVER (PARTITION BY area) AS seasonal FROM off)
+SELECT t.area, period, consumption_mean, trend, seasonal, consumption_mean - trend - seasonal AS remainder
+FROM trends t JOIN seasons s ON t.area = s.area AND month(period) = s.month
+"""

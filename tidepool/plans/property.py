@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.binning import bin_fixed, quantile_labels
-from tidepool.operators.columns import cast_columns, remove_columns, rename_columns, require_columns
+from tidepool.operators.columns import cast_columns, remove_columns, rename_columns, require_columns, select_by_type, text_columns
 from tidepool.operators.joins import attach_one_row, decode_lookups
 from tidepool.operators.missing import drop_based_on_pct, fill_by_column, handle_missing_values
 from tidepool.session import input_dir, job_dir
@@ -334,6 +334,37 @@ def min_max_scale(df: DataFrame, split_col: str = "split", exclude=("parcelid",)
     return out, long
 
 
+def model_matrix(
+    splits: DataFrame, target: str = "taxvaluedollarcnt", key: str = "parcelid", dates: tuple[str, ...] = ("transactiondate",)
+) -> tuple[DataFrame, DataFrame]:
+    """(the rows as arrays of numbers, the name of every place in the arrays).
+
+    Columns are chosen by type. Numbers are scaled by the train split's minimum
+    and maximum. Text gives an indicator for each value that the train split
+    has, in order of code points; other values and nulls give 0 in all of them.
+    A null number stays null. The values are learned as one row of lists and
+    attached to the rows, so they never pass through the driver; there are no
+    more of them than entries in each row's array."""
+    numbers = [c for c in select_by_type(splits, "other").columns if c not in (key, target)]
+    texts = [c for c in text_columns(splits) if c not in (*dates, "split")]
+    scaled, _ = min_max_scale(splits, exclude=(key, target))
+    train = splits.where(F.col("split") == "train")
+    levels = train.agg(*[F.array_sort(F.collect_set(c)).alias(f"{c}__levels") for c in texts] or [F.count("*")])
+
+    def indicators(c: str) -> Column:
+        return F.transform(f"{c}__levels", lambda level: level.eqNullSafe(F.col(c)).cast("double"))
+
+    features = F.concat(F.array(*[F.col(c).cast("double") for c in numbers]), *map(indicators, texts))
+    rows = attach_one_row(scaled, levels).select(key, "split", F.col(target).alias("target"), features.alias("features"))
+
+    def labels(c: str) -> Column:
+        return F.transform(f"{c}__levels", lambda level: F.concat(F.lit(f"{c}="), level))
+
+    all_names = F.concat(F.array(*map(F.lit, numbers)).cast("array<string>"), *map(labels, texts))
+    names = levels.select(F.posexplode(all_names).alias("place", "feature"))
+    return rows, names
+
+
 # --- jobs ------------------------------------------------------------------
 
 
@@ -430,6 +461,14 @@ def property_min_max_job(spark: SparkSession, folder: str) -> DataFrame:
     return scaled
 
 
+def property_model_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The model matrix of the split properties; the feature names are saved beside it."""
+    matrix, names = model_matrix(split_from(spark, folder))
+    out = job_dir(spark, "property_model_matrix")
+    store.write_version(names, f"{out}/features")
+    return matrix
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 EXTRACT_SQL_CTE = """extract AS (

@@ -8,7 +8,9 @@ the session's shared folder, and return the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,34 +31,40 @@ SALE_COLUMNS = ["sale_id", "item", "store", "sale_amount", "sale_date"]
 # --- merging the feed into the sales log -----------------------------------
 
 
-def upsert_sales(log: DataFrame, feed_records: DataFrame) -> DataFrame:
-    """Newest version of every sale.
+def newest_feed_versions(feed_records: DataFrame) -> DataFrame:
+    """One version of every sale in the feed: the latest fetch wins, then the
+    higher page, then the later position."""
+    rank = F.struct("fetched_at", "page", "position", *SALE_COLUMNS[1:])
+    newest = feed_records.groupBy("sale_id").agg(F.max_by(F.struct(*SALE_COLUMNS[1:]), rank).alias("w"))
+    return newest.select("sale_id", "w.*")
 
-    A feed record beats a log row; among feed records the latest fetch time
-    wins, then the higher page, then the later position. Exact repeats in the
-    log are one version. One grouped ``max_by`` decides every sale id, so the
-    result does not depend on partitioning and a hot id is reduced map-side.
-    """
-    log_versions = log.select(
-        *SALE_COLUMNS,
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(None).cast("long").alias("page"),
-        F.lit(None).cast("int").alias("position"),
-    )
-    feed_versions = feed_records.select(
-        *SALE_COLUMNS, F.lit(1).alias("_src"), "fetched_at", "page", "position"
-    )
-    rank = F.struct("_src", "fetched_at", "page", "position", *SALE_COLUMNS[1:])
-    merged = (
-        log_versions.unionByName(feed_versions)
-        .groupBy("sale_id")
-        .agg(F.max_by(F.struct(*SALE_COLUMNS[1:], "_src"), rank).alias("w"))
-    )
-    return merged.select(
-        "sale_id",
-        *[F.col(f"w.{c}").alias(c) for c in SALE_COLUMNS[1:]],
-        F.when(F.col("w._src") == 1, F.lit("feed")).otherwise(F.lit("log")).alias("source"),
+
+def upsert_sales(log: DataFrame, feed_records: DataFrame) -> DataFrame:
+    """Newest version of every sale: the feed's if it has one, else the log's.
+
+    Rows of the log that share a sale id are copies and count once. The log
+    loses the feed's sales in an anti-join and its copies in a hash
+    aggregation, both by sale id, so it is shuffled once and never sorted to
+    find a winner."""
+    feed = newest_feed_versions(feed_records)
+    kept = log.select(*SALE_COLUMNS).join(feed.select("sale_id"), "sale_id", "left_anti").distinct()
+    return kept.withColumn("source", F.lit("log")).unionByName(feed.withColumn("source", F.lit("feed")))
+
+
+def change_log(log: DataFrame, feed_records: DataFrame) -> DataFrame:
+    """Sales that the feed adds to the log or corrects in it, with old and new values.
+
+    Null equals null and nothing else, and text is compared exactly. Records
+    without a sale id, and sales sent again as they were, are left out. Only the
+    log's rows of sales in the feed are kept before its copies are removed."""
+    feed = newest_feed_versions(feed_records.where(F.col("sale_id").isNotNull()))
+    fields = SALE_COLUMNS[1:]
+    old = log.join(feed.select("sale_id"), "sale_id", "left_semi").select("sale_id", *[F.col(c).alias(f"old_{c}") for c in fields])
+    both = feed.join(old.distinct().withColumn("_known", F.lit(True)), "sale_id", "left")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in fields])
+    change = F.when(F.col("_known").isNull(), "added").when(~same, "changed")
+    return both.withColumn("change", change).where("change is not null").select(
+        "sale_id", "change", *[f"old_{c}" for c in fields], *fields
     )
 
 
@@ -189,6 +197,41 @@ def store_item_monthly(clean: DataFrame) -> DataFrame:
     )
 
 
+def store_item_weekly(clean: DataFrame) -> DataFrame:
+    """Weekly count, units and value per (store, item), empty weeks kept."""
+    return resample(
+        clean.where(F.col("store_id").isNotNull() & F.col("item_id").isNotNull()),
+        "sale_date",
+        "W",
+        {
+            "sales": F.count(F.lit(1)),
+            "units": F.sum("sale_amount"),
+            "value": F.sum("sales_total"),
+        },
+        by=("store_id", "item_id"),
+        zero_fill=("sales", "units", "value"),
+    )
+
+
+def brand_ranks(clean: DataFrame) -> DataFrame:
+    """Sales of every brand in every state, with its share of the state's value
+    and its rank there; values that are equal to the cent share a rank.
+
+    Brands and states are compared without outer spaces and without case."""
+    named = clean.select(
+        F.upper(F.trim("store_state")).alias("state"), F.lower(F.trim("item_brand")).alias("brand"), "sale_amount", "sales_total"
+    )
+    totals = named.where("state != '' and brand != ''").groupBy("state", "brand").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.coalesce(F.sum("sale_amount"), F.lit(0.0)).alias("units"),
+        F.coalesce(F.sum("sales_total"), F.lit(0.0)).alias("value"),
+    )
+    state = Window.partitionBy("state")
+    return totals.withColumn("share", F.try_divide("value", F.sum("value").over(state))).withColumn(
+        "rank", F.rank().over(state.orderBy(F.desc(F.round("value", 2)))).cast("long")
+    )
+
+
 def store_best_month(clean: DataFrame) -> DataFrame:
     """Each store's month with the largest sales value (ties: earliest)."""
     monthly = (
@@ -349,6 +392,19 @@ def store_item_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
     return store_item_monthly(clean_from(spark, folder))
 
 
+def store_item_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
+    return store_item_weekly(clean_from(spark, folder))
+
+
+def brand_sales_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    return brand_ranks(clean_from(spark, folder))
+
+
+def sales_change_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    feed = feedsrc.sales_records(load(spark, folder, "feed_pages"))
+    return change_log(load(spark, folder, "store_sales"), feed)
+
+
 def store_best_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return store_best_month(clean_from(spark, folder))
 
@@ -655,6 +711,55 @@ FROM months LEFT JOIN agg USING (store_id, item_id, period)
 """
 )
 
+STORE_ITEM_WEEKLY_SALES_SQL = (
+    FEED_CTES_SQL
+    + """,
+kept AS (
+  SELECT *, date_trunc('week', sale_date)::DATE + 6 AS period FROM clean
+  WHERE store_id IS NOT NULL AND item_id IS NOT NULL
+),
+weeks AS (
+  SELECT store_id, item_id, g.w::DATE AS period
+  FROM (SELECT store_id, item_id, min(period) AS lo, max(period) AS hi FROM kept GROUP BY 1, 2),
+       generate_series(lo, hi, INTERVAL 7 DAY) AS g(w)
+)
+SELECT store_id, item_id, period, count(sale_id) AS sales, coalesce(sum(sale_amount), 0) AS units,
+       coalesce(sum(sales_total), 0) AS value
+FROM weeks LEFT JOIN kept USING (store_id, item_id, period) GROUP BY ALL
+"""
+)
+
+BRAND_SALES_BY_STATE_SQL = (
+    FEED_CTES_SQL
+    + """,
+sold AS (
+  SELECT upper(trim(store_state)) AS state, lower(trim(item_brand)) AS brand, sale_amount, sale_amount * item_price AS total
+  FROM parsed WHERE ts IS NOT NULL
+),
+totals AS (
+  SELECT state, brand, count(*) AS sales, coalesce(sum(sale_amount), 0) AS units, coalesce(sum(total), 0) AS value
+  FROM sold WHERE state <> '' AND brand <> '' GROUP BY state, brand
+)
+SELECT state, brand, sales, units, value, value / nullif(sum(value) OVER (PARTITION BY state), 0) AS share,
+       1 + (SELECT count(*) FROM totals o WHERE o.state = t.state AND round(o.value, 2) > round(t.value, 2)) AS rank
+FROM totals t
+"""
+)
+
+SALES_CHANGE_LOG_SQL = (
+    FEED_CTES_SQL
+    + """,
+old AS (SELECT DISTINCT * FROM store_sales)
+SELECT m.sale_id, CASE WHEN o.sale_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.item AS old_item, o.store AS old_store, o.sale_amount AS old_sale_amount, o.sale_date AS old_sale_date,
+       m.item, m.store, m.sale_amount, m.sale_date
+FROM merged m LEFT JOIN old o ON m.sale_id = o.sale_id
+WHERE m.source = 'feed' AND m.sale_id IS NOT NULL
+  AND (o.sale_id IS NULL OR (m.item, m.store, m.sale_amount, m.sale_date)
+       IS DISTINCT FROM (o.item, o.store, o.sale_amount, o.sale_date))
+"""
+)
+
 AVERAGE_RANK_SQL = (
     FEED_CTES_SQL
     + """

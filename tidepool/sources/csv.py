@@ -12,7 +12,12 @@ groups are stacked by column name.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+import http.client
+import shutil
+import urllib.request
+import uuid
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +42,6 @@ READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
@@ -55,9 +59,15 @@ def write_csv(df: DataFrame, table: str) -> str:
     return store.write_version(df, table, fmt="csv", options=WRITE_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    """Read headered CSV with a declared schema (no inference), by position."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, line_breaks: bool = True
+) -> DataFrame:
+    """Read headered CSV with a declared schema (no inference), by position.
+
+    Without ``line_breaks`` inside fields, Spark cuts large files into pieces
+    that are read at the same time; with them, each file is one task."""
+    reader = spark.read.schema(schema).options(**READ_OPTIONS)
+    return reader.option("multiLine", line_breaks).csv(path)
 
 
 def read_csv_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -102,7 +112,9 @@ def split_header(line: str) -> list[str]:
     return next(pycsv.reader([line], quotechar='"', doublequote=True))
 
 
-def read_csv_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, folder: str, schema: T.StructType, line_breaks: bool = True
+) -> DataFrame:
     """Stack the headered CSV files of ``folder``, matching columns by name.
 
     Every file's header decides which declared columns it holds and in which
@@ -123,7 +135,7 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: T.StructType) -
                 fields.append(T.StructField("_index", T.StringType(), True))
             else:
                 raise ValueError(f"unexpected column {name!r} in {row['paths'][0]}")
-        part = read_csv(spark, list(row["paths"]), T.StructType(fields))
+        part = read_csv(spark, list(row["paths"]), T.StructType(fields), line_breaks)
         parts.append(
             part.select(
                 *[
@@ -138,3 +150,45 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: T.StructType) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _copy_url(url: str, folder: str, timeout: float) -> None:
+    """Copy a file into ``folder``, under a name made from its URL."""
+    import pyarrow.fs as pafs
+
+    files, root = pafs.FileSystem.from_uri(folder)
+    name = hashlib.sha1(url.encode()).hexdigest()
+    # A task that is run again never leaves half a file under the final name.
+    part = f"{root}/.{name}-{uuid.uuid4().hex}"
+    with urllib.request.urlopen(url, timeout=timeout) as source, files.open_output_stream(part) as target:
+        shutil.copyfileobj(source, target, 1 << 20)
+    files.move(part, f"{root}/{name}.csv")
+
+
+def land_urls(spark: SparkSession, urls: Sequence[str], table: str, timeout: float = 30.0, connections: int = 16) -> str:
+    """Save a copy of every file as a new version of ``table``; return its path.
+
+    The executors fetch the files, at most ``connections`` at a time, and a URL
+    that is listed twice is fetched once. If any can't be read, the version
+    stays incomplete and an error names the URL."""
+    folder = f"{table.rstrip('/')}/{store.new_version_name()}"
+    store.make_folder(spark, folder)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            failed = []
+            for url in batch["url"]:
+                try:
+                    _copy_url(url, folder, timeout)
+                except (OSError, ValueError, http.client.HTTPException) as error:
+                    failed.append(f"{url}: {error}")
+            yield pd.DataFrame({"failed": failed}, dtype=object)
+
+    wanted = spark.createDataFrame([(url,) for url in dict.fromkeys(urls)], "url string")
+    failed = wanted.repartition(connections).mapInPandas(run, "failed string")
+    count, first = failed.agg(F.count("failed"), F.min("failed")).first()
+    if count:
+        others = f" ({count - 1} more URLs failed)" if count > 1 else ""
+        raise OSError(f"cannot read {first}{others}")
+    store.write_marker(spark, f"{folder}/{store.MARKER}")
+    return folder

@@ -13,13 +13,19 @@ larger ``fetch_id``).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.sources import store
+
 ITEM_RECORD = T.StructType(
     [
         T.StructField("item_id", T.LongType()),
@@ -235,63 +241,92 @@ def page_audit(feed: DataFrame) -> DataFrame:
 
 # --- fetching -------------------------------------------------------------
 
-FETCH_SCHEMA = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("page", T.LongType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("body", T.StringType()),
-    ]
-)
+#: Answers a request for an entity's page: status and body, or None if there is
+#: no further attempt. Attempts count from 1.
+Fetcher = Callable[[str, int, int], tuple[int, str | None] | None]
 
+LANDED = "entity string, page long, attempts long, http_status int, body string, max_page long"
 
-def http_get(url: str, timeout: float = 5.0) -> tuple[int, str | None]:
-    """GET ``url`` and return (status, body text); network errors give status 0."""
-    import urllib.error
-    import urllib.request
 
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        return err.code, None
-    except (urllib.error.URLError, TimeoutError, OSError):
-        return 0, None
-
-
-def fetch_pages(
-    spark: SparkSession,
-    base_url: str,
-    pages: dict[str, int],
-    fetch: Callable[[str], tuple[int, str | None]] = http_get,
-    slices: int | None = None,
-) -> DataFrame:
-    """Fetch pages 1..n of each entity in parallel on the executors.
+class HttpFetcher:
+    """Fetches pages from ``<base_url>/<entity>?page=<page>``.
 
-    ``pages`` maps an entity to its page count (the ``max_page`` of its first
-    page). The requests become a range of page numbers spread over ``slices``
-    tasks, so concurrency is capped by the task count. ``fetch`` takes a URL
-    and returns (status, body); it is injectable for offline use. The result
-    has the columns of the feed's landed table except ``fetch_id``.
-    """
-    import datetime
+    A request ends after ``timeout`` seconds. Network errors count as status 0.
+    Before a page is tried again, the task waits, twice as long each time."""
 
-    requests = None
-    for entity, n in pages.items():
-        part = spark.range(1, int(n) + 1, numPartitions=slices).select(
-            F.lit(entity).alias("entity"), F.col("id").alias("page")
-        )
-        requests = part if requests is None else requests.unionByName(part)
-    root = base_url.rstrip("/")
+    def __init__(self, base_url: str, timeout: float = 5.0, attempts: int = 4, wait: float = 0.5):
+        self.base_url, self.timeout, self.attempts, self.wait = base_url.rstrip("/"), timeout, attempts, wait
+
+    def __call__(self, entity: str, page: int, attempt: int) -> tuple[int, str | None] | None:
+        if attempt > self.attempts:
+            return None
+        if attempt > 1:
+            time.sleep(self.wait * 2 ** (attempt - 2))
+        try:
+            with urllib.request.urlopen(f"{self.base_url}/{entity}?page={page}", timeout=self.timeout) as answer:
+                return answer.status, answer.read().decode("utf-8")
+        except urllib.error.HTTPError as error:
+            return error.code, None
+        except (OSError, ValueError):  # no connection, a time-out, or a body that isn't text
+            return 0, None
+
+
+def usable_payload(entity: str, page: int, status: int, body: str | None) -> dict | None:
+    """The payload of a usable answer: status 200 and one JSON object for this
+    page with an array of records; None for any other answer."""
+    if status != 200 or body is None:
+        return None
+    try:
+        answer = json.loads(body)
+    except ValueError:
+        return None
+    payload = answer.get("payload") if isinstance(answer, dict) else None
+    if not isinstance(payload, dict) or payload.get("page") != page or not isinstance(payload.get(entity), list):
+        return None
+    return payload
+
+
+def fetch_page(fetch: Fetcher, entity: str, page: int) -> tuple:
+    """Try a page until an answer is usable or none comes; a row of ``LANDED``."""
+    attempts = 0
+    while (answer := fetch(entity, page, attempts + 1)) is not None:
+        attempts += 1
+        payload = usable_payload(entity, page, *answer)
+        if payload is not None:
+            last = payload.get("max_page")
+            return entity, page, attempts, *answer, last if isinstance(last, int) else None
+    return entity, page, attempts, None, None, None
+
+
+def fetch_pages(requests: DataFrame, fetch: Fetcher) -> DataFrame:
+    """Fetch the (entity, page) rows of ``requests``, each partition's one after another."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for entity, page in zip(pdf["entity"], pdf["page"]):
-                status, body = fetch(f"{root}/{entity}?page={int(page)}")
-                now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                rows.append((entity, int(page), now, int(status), body))
-            yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
-
-    return requests.mapInPandas(run, FETCH_SCHEMA)
+        columns = [field.split()[0] for field in LANDED.split(", ")]
+        for batch in batches:
+            for at in range(0, len(batch), 50):
+                asked = batch.iloc[at : at + 50].itertuples(index=False)
+                rows = pd.DataFrame([fetch_page(fetch, r.entity, int(r.page)) for r in asked], columns=columns)
+                yield rows.astype({"http_status": "Int32", "max_page": "Int64"})
+
+    return requests.select("entity", "page").mapInPandas(run, LANDED)
+
+
+def land_feed(
+    spark: SparkSession, fetch: Fetcher, table: str, entities: Sequence[str] = tuple(RECORDS), connections: int = 32
+) -> DataFrame:
+    """Fetch the whole feed and save the raw responses as a new version of ``table``.
+
+    The first pages tell how many there are; all others are then fetched at the
+    same time, over at most ``connections`` connections. One row per entity and
+    page: ``entity``, ``page``, ``attempts``, and ``http_status`` and ``body``
+    of the usable answer, null if there was none. An entity whose first page
+    has no usable answer, or names no last page, has page 1 only."""
+    first = spark.createDataFrame([(entity, 1) for entity in entities], "entity string, page long")
+    path = store.write_version(fetch_pages(first.repartition(len(entities)), fetch), f"{table}/first")
+    first = spark.read.parquet(path)
+    further = F.explode(F.sequence(F.lit(2).cast("long"), F.col("max_page"))).alias("page")
+    others = first.where("max_page > 1").select("entity", further).repartition(connections)
+    columns = ["entity", "page", "attempts", "http_status", "body"]
+    landed = first.select(*columns).unionByName(fetch_pages(others, fetch).select(*columns))
+    return spark.read.parquet(store.write_version(landed, f"{table}/pages"))

@@ -68,6 +68,11 @@ def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     fs.setTimes(hpath, int(millis), -1)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file; used to record a committed step."""
     fs, hpath = _path(spark, path)
