@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -26,6 +28,14 @@ def test_forward_sums_all_segmentations():
     words = ["the", "über", "a", "naïvement", "東"]
     expected = [np.log(total(f" {w}".encode())) for w in words]
     assert np.allclose(scorer.score_words(words), expected)
+    long = ["donaudampfschifffahrtsgesellschaftskapitän" * 30, "x" * 33, "東京都" * 40]
+    for word, score in zip(long, scorer.score_words(long), strict=True):
+        data = f" {word}".encode()
+        sums = [[Fraction(1)] * 2]
+        for end in range(1, len(data) + 1):
+            pieces = [(data[start:end], sums[start]) for start in range(max(0, end - 40), end) if data[start:end] in ranks]
+            sums.append([sum(Fraction(chances[ranks[p], k]) * before[k] for p, before in pieces) for k in range(2)])
+        assert np.allclose(score, [math.log(x.numerator) - math.log(x.denominator) for x in sums[-1]])
     texts = [["the", "the", "a"], [], ["a"]]
     assert np.allclose(scorer.text_scores(texts)[0], 2 * expected[0] + expected[2])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.llm.line_dedup import remove_repeated_lines
 
@@ -52,3 +53,21 @@ def test_one_repeated_line_is_enough_but_not_a_trivial_one(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.text for r in remove_repeated_lines(df).orderBy("doc_id").collect()]
     assert got == texts[:1] + [t.replace("All rights are reserved.\n", "") for t in texts[1:]]
+
+
+def test_result_does_not_depend_on_the_number_of_cores(spark, tmp_path):
+    """Files are cut into other partitions when executors come or go during a run."""
+    text = F.concat_ws("\n", F.concat(F.lit("a line of its own "), "id"), F.lit("a line that many texts share"))
+    spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text")).repartition(7).write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "4")
+        out = remove_repeated_lines(spark.read.parquet(f"{tmp_path}/docs"))
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+        lines = [line for row in out.collect() for line in row.text.split("\n")]
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        else:
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", before)
+    assert len(lines) == len(set(lines)) == 3001

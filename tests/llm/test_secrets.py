@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -82,3 +83,20 @@ def test_odd_rows_and_redaction(spark):
     assert clean["a"] is None and clean["c"] == rows[2][1]
     assert clean["d"] == 'é password = "[SECRET]" end'
     assert secrets.scan(df.limit(0)).count() == 0
+
+
+def test_types_of_any_length_stand_before_the_value():
+    """The credentials are made up for the test."""
+    many = ", ".join(f"Literal['option {i}']" for i in range(40))
+    union = " | ".join(f"Kind{i}[int]" for i in range(30))
+    for kind in (f"Annotated[Union[{many}], Field(default=1)]", union, "Map<string, () => Array<string>>", "Callable[[int], str] | None"):
+        text = f'host: str = "localhost"\npassword: {kind} = "Zk3.vQ9-pL"\n'
+        spans = [text[start:end] for start, kind_, end, _ in secrets.find_secrets(text) if kind_ == 3]
+        assert spans == ["Zk3.vQ9-pL"], kind
+
+
+def test_many_open_types_take_linear_time():
+    start = time.process_time()
+    secrets.find_secrets("password: list[" * 100_000)
+    secrets.find_secrets("password: a | b" * 100_000)
+    assert time.process_time() - start < 20

@@ -188,17 +188,16 @@ def remove_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str
     one id do not affect each other; rows without an id stay whole and remove
     nothing. Other columns are left out.
 
-    ``df`` is read several times and has to give its rows in the same order,
-    as files do."""
-    row = F.monotonically_increasing_id()
+    ``df`` is read several times. Rows are dealt to chunks by a hash of their
+    contents, so it doesn't matter how they are ordered or partitioned each time."""
     kind = df.schema[id_col].dataType.simpleString()
     docs = df.select(
         F.col(id_col).cast("long").alias("id"),
         F.encode(F.coalesce(text_col, F.lit("")), "utf-8").alias("text"),
-        (row - row % CHUNK_ROWS).alias("chunk"),
     )
+    size, rows = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count("*")).first()
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(1 + rows // CHUNK_ROWS)))
     known = docs.where("id is not null")
-    size = known.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + math.ceil(size / BUCKET_BYTES)
     # The texts are dealt to chunks alike here and below, so they are shuffled once.
     found = earliest(docs, shared_anchors(known, buckets), buckets)

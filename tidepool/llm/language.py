@@ -27,8 +27,8 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 3000
 #: Added to the count of every piece.
 SMOOTHING = 0.05
-#: Longer words are scored in parts of this many bytes, so that probabilities stay above zero.
-WORD_BYTES = 32
+#: After this many bytes of a word, its probabilities are scaled up, so that they stay above zero.
+SCALED_BYTES = 32
 #: Texts are scored together up to about this many characters.
 SCORED_CHARS = 2_000_000
 #: Scores of this many distinct words are remembered by a task.
@@ -128,6 +128,7 @@ class WordScorer:
 
     def __init__(self, model: Model):
         self.classes, self.step, pieces = piece_trie(model.ranks_path)
+        self.longest = 1 + max(map(len, load_ranks(model.ranks_path)))
         self.chance = np.where(pieces[:, None] < 0, 0.0, model.probabilities[pieces])
         self._forget()
 
@@ -150,29 +151,36 @@ class WordScorer:
         by_length = defaultdict(list)
         for i, word in enumerate(words):
             data = f" {word}".encode()
-            for at in range(0, len(data), WORD_BYTES):
-                by_length[len(data[at : at + WORD_BYTES])].append((i, data[at : at + WORD_BYTES]))
+            size = len(data) if len(data) <= SCALED_BYTES else 1 << (len(data) - 1).bit_length()
+            by_length[size].append((i, data))
         out = np.zeros((len(words), self.chance.shape[1]))
-        for length, parts in by_length.items():
-            data = np.frombuffer(b"".join(p for _, p in parts), np.uint8).reshape(-1, length)
-            np.add.at(out, [i for i, _ in parts], np.log(self.forward(self.classes[data])))
+        for size, same in by_length.items():
+            # No piece has a null byte, so nothing follows the end of a shorter word.
+            data = np.frombuffer(b"".join(word.ljust(size, b"\0") for _, word in same), np.uint8).reshape(-1, size)
+            out[[i for i, _ in same]] = self.forward(self.classes[data], np.array([len(word) for _, word in same]))
         return out
 
-    def forward(self, data: np.ndarray) -> np.ndarray:
-        """Probabilities of byte strings of one length, over all segmentations."""
-        n, length = data.shape
-        total = np.zeros((length + 1, n, self.chance.shape[1]))
+    def forward(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Log probabilities of the first bytes of each row, over all segmentations."""
+        n, size = data.shape
+        total = np.zeros((size + 1, n, self.chance.shape[1]))
         total[0] = 1
-        for start in range(length):
-            rows, state = np.arange(n), np.ones(n, np.int32)
-            for end in range(start, length):
+        scaled = np.zeros_like(total[0])
+        for start in range(size):
+            if start and start % SCALED_BYTES == 0:
+                now = np.where(total[start] > 0, total[start], 1)
+                total[start : start + self.longest] /= now
+                scaled += np.log(now)
+            rows = np.flatnonzero(lengths > start)
+            state = np.ones(len(rows), np.int32)
+            for end in range(start, size):
                 state = self.step[state, data[rows, end]]
                 alive = state > 0
                 rows, state = rows[alive], state[alive]
                 if not len(rows):
                     break
                 total[end + 1, rows] += total[start, rows] * self.chance[state]
-        return np.maximum(total[length], np.finfo(float).tiny)
+        return np.log(np.maximum(total[lengths, np.arange(n)], np.finfo(float).tiny)) + scaled
 
 
 def predictor(spark: SparkSession, model: Model):

@@ -39,10 +39,9 @@ def ranked(df: DataFrame, keys: list[str]) -> DataFrame:
 def line_table(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per line, and one after the last line of each text.
 
-    ``before`` counts the characters of the text before the line."""
-    texts = df.select(
-        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.split(text_col, "\n").alias("lines")
-    )
+    ``df`` has a number for each row in ``__row``. ``before`` counts the
+    characters of the text before the line."""
+    texts = df.select(F.col(id_col).alias("id"), F.col("__row").alias("row"), F.split(text_col, "\n").alias("lines"))
     after_last = F.array(F.lit(None).cast("string"))
     lines = texts.select("id", "row", F.posexplode(F.concat("lines", after_last)).alias("line", "text"))
     earlier = Window.partitionBy("row").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +72,7 @@ def shortest_runs(lines: DataFrame, min_chars: int) -> DataFrame:
 def repeated_runs(df: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Maximal stretches of lines to delete: ``row``, ``start`` and ``end`` (exclusive).
 
-    ``row`` is the row's monotonically increasing id in ``df``."""
+    ``row`` is the number in the column ``__row`` of ``df``."""
     lines = save(line_table(df, id_col, text_col))
     suffixes = save(ranked(lines.where("a is not null"), ["a", "b"]).select(*POSITION, "rank"))
     # A run counts only if all its lines are repeated ones; those at its ends are looked up here.
@@ -120,11 +119,13 @@ def remove_repeated_lines(
     an earlier place in the same text. Shorter runs, and the first copy of
     each, stay. All rows and columns are returned, with two more:
     ``n_lines_removed`` and ``n_runs_removed``. A text that was a copy
-    throughout becomes empty; null texts stay null.
+    throughout becomes empty; null texts stay null. Columns of ``df`` with the
+    names of the new ones are replaced.
 
-    ``df`` is read twice and has to give its rows in the same order, as files
-    do."""
-    runs = repeated_runs(df, min_chars, id_col, text_col)
+    Rows are numbered in a saved copy. Numbers given anew on each read would
+    change with the number of cores."""
+    numbered = save(df.withColumn("__row", F.monotonically_increasing_id()))
+    runs = repeated_runs(numbered, min_chars, id_col, text_col)
     per_row = runs.groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("__runs"),
         F.sum(F.col("end") - F.col("start")).alias("__removed"),
@@ -134,10 +135,9 @@ def remove_repeated_lines(
     ends = F.concat(F.col("__runs.start"), F.array(F.size(lines)))
     kept = F.transform(F.arrays_zip(starts.alias("s"), ends.alias("e")), lambda x: F.slice(lines, x["s"] + 1, x["e"] - x["s"]))
     text = F.when(F.col("__runs").isNull(), F.col(text_col)).otherwise(F.array_join(F.flatten(kept), "\n"))
-    numbered = df.withColumn("__row", F.monotonically_increasing_id())
     joined = numbered.join(per_row.withColumnRenamed("row", "__row"), "__row", "left").withColumn(text_col, text)
     return joined.select(
-        *df.columns,
+        *(c for c in df.columns if c not in ("n_lines_removed", "n_runs_removed")),
         F.coalesce("__removed", F.lit(0)).cast("long").alias("n_lines_removed"),
         F.coalesce(F.size("__runs"), F.lit(0)).cast("long").alias("n_runs_removed"),
     )

@@ -32,11 +32,10 @@ _OPERATOR = re.compile(r":=|=>|[:=]")
 _TERM = re.compile(
     r"[ \t]*(?:\"((?:[^\"\\\n]|\\.)*)\"|'((?:[^'\\\n]|\\.)*)'|([^\s\"'`,;+(){}\[\]<>=:]+=*))"
 )
-#: What is between the colon and the value in "name: type = value".
-_TYPE = re.compile(
-    r"[ \t]*&?[A-Za-z_][\w.]*(?:[\[<][^\n=]{0,100}[\]>])?(?:[ \t]*\|[ \t]*[\w.]+){0,9}"
-    r"(?:[ \t]+(=)(?![=>])|(=)(?=[\"']))"
-)
+_TYPE_NAME = re.compile(r"[ \t]*&?[A-Za-z_][\w.]*")
+_UNION = re.compile(r"[ \t]*\|[ \t]*[\w.]+")
+_TYPE_END = re.compile(r"[ \t]+=(?![=>])|=(?=[\"'])")
+_BRACKET = re.compile(r"[-=]>|[\[\]<>\n]")
 _PLUS = re.compile(r"[ \t]*\+")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _REFERENCE = re.compile(r"(?:\$\{?|process\.env\.|self\.|this\.)?([A-Za-z_]\w*)\}?")
@@ -106,21 +105,48 @@ def _terms(text: str, end: int) -> tuple[list[tuple[int, int, str, bool]], int]:
     return terms, end
 
 
+def _closing_brackets(text: str) -> dict[int, int]:
+    """Where each square or angle bracket's partner ends; angle ones pair up within a line."""
+    square, angle, found = [], [], {}
+    for bracket in _BRACKET.finditer(text):
+        if bracket[0] == "\n":
+            angle.clear()
+        elif bracket[0] in "[<":
+            (square if bracket[0] == "[" else angle).append(bracket.start())
+        elif len(bracket[0]) == 1 and (opened := square if bracket[0] == "]" else angle):
+            found[opened.pop()] = bracket.end()
+    return found
+
+
+def _type_end(text: str, at: int, closing: dict[int, int]) -> int | None:
+    """Where the value of "name: type = value" starts, given where the type does.
+
+    A type is one or more names, each with any number of parameters in
+    brackets, joined by vertical bars."""
+    part = _TYPE_NAME.match(text, at)
+    while part:
+        end = closing.get(part.end(), part.end())
+        part = _UNION.match(text, end)
+        if part is None and (equals := _TYPE_END.match(text, end)):
+            return equals.end()
+    return None
+
+
 def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int, str, bool]], bool]]:
     """Name, value, and whether the name is the type in ``name: type = value``.
 
     A value is a list of terms: start, end, text, quoted. A value after a type
     belongs to the name before it. It is given for the type as well, which may
     be a name after all, as in ``options: password = value``."""
-    at, type_end = 0, -1
+    at, type_end, closing = 0, -1, _closing_brackets(text)
     while found := _OPERATOR.search(text, at):
         at = found.end()
         name = _name_before(text, found.start())
         if not name:
             continue
-        typed = _TYPE.match(text, at) if found[0] == ":" else None
-        if typed and (terms := _terms(text, typed.end())[0]):
-            type_end = typed.end()
+        typed = _type_end(text, at, closing) if found[0] == ":" else None
+        if typed and (terms := _terms(text, typed)[0]):
+            type_end = typed
             yield name, terms, False
             continue
         terms, end = _terms(text, at)
