@@ -43,7 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    numbered = save(docs.withColumn("__row", F.monotonically_increasing_id()))
     kept = jaccard.near_duplicates(numbered, id_col="__row").where("kept").select("__row")
     return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
 
