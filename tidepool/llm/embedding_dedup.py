@@ -221,6 +221,17 @@ def near_duplicate_vectors(
     filled = np.array(sorted(sizes))
     blocks = F.array(*(F.lit(-(-sizes.get(i, 0) // BLOCK_VECTORS)) for i in range(len(books.centres))))
 
+    def count_probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(shared.value.centres), np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                total += probes_of(batch["probed"].iloc[at : at + 1000], len(total)).sum(axis=0)
+        yield pd.DataFrame({"list": np.arange(len(total)), "n": total})
+
+    # A list's members are copied once for each group of vectors that probe it.
+    asked = dict(coded.select("probed").mapInPandas(count_probes, "list int, n long").groupBy("list").agg(F.sum("n")).collect())
+    groups = F.array(*(F.lit(max(1, -(-asked.get(i, 0) // (4 * BLOCK_VECTORS)))) for i in range(len(books.centres))))
+
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
@@ -228,16 +239,15 @@ def near_duplicate_vectors(
                 row, column = np.nonzero(probes_of(part["probed"], len(shared.value.centres))[:, filled])
                 yield part[["place", "unit", "home"]].iloc[row].assign(list=filled[column])
 
-    # Tiles are a block of a list's members and a group of all vectors that probe it.
+    # Tiles are a block of a list's members and a group of the vectors that probe it.
     place = F.xxhash64("place", F.lit(3))
-    groups = -(-n // (4 * BLOCK_VECTORS))
     members = coded.withColumn("block", F.pmod(place, F.get(blocks, F.col("list"))).cast("int")).withColumn(
-        "group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+        "group", F.explode(F.sequence(F.lit(0), F.get(groups, F.col("list")) - 1))
     )
     probes = (
         coded.select("place", "unit", F.col("list").alias("home"), "probed")
         .mapInPandas(probe, "place long, unit binary, home int, list int")
-        .withColumn("group", F.pmod(place, F.lit(groups)).cast("int"))
+        .withColumn("group", F.pmod(place, F.get(groups, F.col("list"))).cast("int"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("list")) - 1)))
     )
 
