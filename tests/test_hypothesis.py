@@ -111,3 +111,33 @@ def test_mann_whitney_matches_pairwise_count(spark):
     assert (got.n0, got.n1) == (n0, n1)
     assert got.u == pytest.approx(u, rel=1e-12)
     assert got.p == pytest.approx(p, rel=1e-6)
+
+
+def test_points_on_a_straight_line_reject_independence(spark):
+    for slope in (0.1, -0.3):
+        line = [(x / 7, slope * x / 7 + 0.1) for x in range(50)]
+        df = spark.createDataFrame(line, "x double, y double")
+        got = hypothesis.pearson_test(df, "x", "y").first()
+        assert abs(got.r) == pytest.approx(1) and got.p == pytest.approx(0, abs=1e-12) and got.reject
+        assert hypothesis.spearman_test(df, "x", "y").first().p == pytest.approx(0, abs=1e-12)
+
+
+@pytest.mark.parametrize("cells", [[[7, 1], [2, 9]], [[3, 0], [2, 4]], [[5, 0, 1], [0, 2, 6], [4, 4, 4]], [[3, 4]]])
+def test_chi2_with_absent_cells_and_one_degree_of_freedom(spark, cells):
+    rows = [(i, j) for i, row in enumerate(cells) for j, n in enumerate(row) for _ in range(n)]
+    o = np.array(cells, float)
+    e = o.sum(1, keepdims=True) * o.sum(0, keepdims=True) / o.sum()
+    dof = (o.shape[0] - 1) * (o.shape[1] - 1)
+    off = np.abs(o - e)
+    wanted = float(((off - (np.minimum(0.5, off) if dof == 1 else 0)) ** 2 / e).sum())
+    got, _ = hypothesis.chi2_test(spark.createDataFrame(rows, "a int, b int"), "a", "b")
+    row = got.first()
+    assert (row.n, row.dof) == (o.sum(), dof)
+    assert row.chi2 == pytest.approx(wanted, rel=1e-12, abs=1e-12)
+
+
+def test_no_rows_give_one_row(spark):
+    none = spark.createDataFrame([(None, 1)], "a int, b int")
+    got, cells = hypothesis.chi2_test(none, "a", "b")
+    assert [(r.n, r.chi2, r.p) for r in got.collect()] == [(0, 0.0, 1.0)] and cells.count() == 0
+    assert [tuple(r) for r in hypothesis.crosstab(none, "a", "b").collect()] == [("All", "All", 0)]

@@ -74,3 +74,32 @@ def test_home_value_model_learns_a_planted_relation_and_ignores_noise(spark):
     assert model < 1e-6 * mean
     model, mean = errors(F.randn(99) * 1000)
     assert model < 1.05 * mean
+
+
+def test_constant_columns_and_few_rows_have_no_test(spark):
+    rows = spark.createDataFrame([(float(i), 1.0, 3.0 * i) for i in range(9)], "a double, flat double, y double")
+    got = models.significance(rows, ["a"], "flat").first()
+    assert (got.n, got.r2, got.f_stat, got.p) == (9, None, None, None)
+    few = models.significance(rows.where("a < 2"), ["a", "flat"], "y").first()
+    assert (few.n, few.f_stat, few.p) == (2, None, None)
+    assert models.significance(rows.limit(0), ["a"], "y").first().n == 0
+
+
+def test_select_kbest_scores(spark):
+    rows = [(float(i), 1.0, float(i % 4), 2.0 * i + i % 2) for i in range(12)]
+    df = spark.createDataFrame([*rows, (None, 1.0, 1.0, 1.0)], "a double, flat double, b double, y double")
+    got = {r.feature: r for r in models.select_kbest(df, ["flat", "b", "a"], "y", k=1).collect()}
+    data = np.array(rows)
+    for name, column in (("a", 0), ("b", 2)):
+        r = np.corrcoef(data[:, column], data[:, 3])[0, 1]
+        assert got[name].f_score == pytest.approx(r * r / (1 - r * r) * 10)
+    assert got["flat"].f_score is None
+    assert [name for name, r in got.items() if r.selected] == ["a"]
+
+
+def test_rfe_drops_the_weakest_feature_first(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(80, 4))
+    y = x @ [0.1, -5.0, 1.0, 3.0]
+    df = spark.createDataFrame([(*map(float, row), float(v)) for row, v in zip(x, y)], "a double, b double, c double, d double, y double")
+    assert dict(models.rfe(df, ["a", "b", "c", "d"], "y", k=2).collect()) == {"a": 3, "b": 1, "c": 2, "d": 1}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.stats import chi2_upper_tail, correlation_p_value, normal_upper_tail
@@ -18,18 +18,20 @@ from tidepool.operators import ranks
 from tidepool.operators.joins import attach_one_row
 
 
-def _pearson_r(x: str, y: str):
+def pearson_r(x: str, y: str) -> Column:
+    """Correlation of two columns as an aggregate, null for fewer than 3 rows or
+    a constant column. Rounding can't take it beyond -1 or 1."""
     sx, sy = F.stddev_samp(x), F.stddev_samp(y)
     r = F.try_divide(F.covar_samp(x, y), sx * sy)
     n = F.count(F.lit(1))
-    return F.when((n >= 3) & (sx > 0) & (sy > 0), r)
+    return F.when((n >= 3) & (sx > 0) & (sy > 0) & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson_test(df: DataFrame, x: str, y: str, alpha: float = 0.05, strong: float = 0.6) -> DataFrame:
     """Pearson r, two-sided p, and a verdict: reject at ``alpha``; if rejected,
     the direction and whether |r| >= ``strong``."""
     kept = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    row = kept.agg(F.count(F.lit(1)).alias("n"), _pearson_r(x, y).alias("r"))
+    row = kept.agg(F.count(F.lit(1)).alias("n"), pearson_r(x, y).alias("r"))
     p = correlation_p_value(F.col("r"), F.col("n"))
     row = row.withColumn("p", F.when(F.col("r").isNotNull(), p))
     reject = F.col("p") < alpha
@@ -70,7 +72,7 @@ def spearman_tests(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     rx = r.where(F.col("_side") == 0).select("x", "y", F.col("_v").alias("_vx"), F.col("rank").alias("_rx"))
     ry = r.where(F.col("_side") == 1).select("x", "y", F.col("_v").alias("_vy"), F.col("rank").alias("_ry"))
     ranked = rows.join(rx, ["x", "y", "_vx"]).join(ry, ["x", "y", "_vy"])
-    stats = ranked.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), _pearson_r("_rx", "_ry").alias("rho"))
+    stats = ranked.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), pearson_r("_rx", "_ry").alias("rho"))
     wanted = df.sparkSession.createDataFrame(list(pairs), "x string, y string")
     out = wanted.join(stats, ["x", "y"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
     return out.select("x", "y", "n", "rho", correlation_p_value(F.col("rho"), F.col("n")).alias("p"))
@@ -105,26 +107,39 @@ def contingency(df: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def chi2_from_cells(cells: DataFrame, a: str, b: str) -> DataFrame:
-    """Chi-square, p and degrees of freedom from :func:`contingency` cells;
-    with one degree of freedom the Yates correction min(0.5, |o - e|) applies."""
-    dims = cells.agg(
-        F.countDistinct(a).alias("_na"),
-        F.countDistinct(b).alias("_nb"),
-    ).withColumn("dof", ((F.col("_na") - 1) * (F.col("_nb") - 1)).cast("long"))
-    joined = attach_one_row(cells, dims.select("dof"))
-    diff = F.abs(F.col("o") - F.col("e"))
-    corr = F.when(F.col("dof") == 1, F.least(F.lit(0.5), diff)).otherwise(F.lit(0.0))
-    term = (diff - corr) * (diff - corr) / F.col("e")
-    row = joined.groupBy("n", "dof").agg(F.sum(term).alias("chi2"))
+def chi2_statistic(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Chi-square of a against b, its p-value and degrees of freedom; always one row.
+
+    Only pairs that occur are counted. The expected counts of all pairs add up
+    to n, which gives those of absent pairs together. With one degree of freedom
+    every cell is equally far from its expected count, and the Yates correction
+    min(0.5, |o - e|) applies. Without rows the statistic is 0."""
+    kept = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    cells = kept.groupBy(a, b).agg(F.count(F.lit(1)).alias("o"))
+    rows, columns = (cells.groupBy(c).agg(F.sum("o").alias(name)) for c, name in ((a, "_row"), (b, "_column")))
+    total = cells.agg(F.coalesce(F.sum("o"), F.lit(0)).alias("n"))
+    off, expected = F.abs(F.col("o") - F.col("_e")), F.col("_row") * F.col("_column") / F.col("n")
+    sums = attach_one_row(cells.join(rows, a).join(columns, b), total).withColumn("_e", expected).agg(
+        F.sum(off * off / F.col("_e")).alias("_sum"),
+        F.sum("_e").alias("_seen"),
+        F.max(off).alias("_off"),
+        F.count(F.lit(1)).alias("_cells"),
+    )
+    for side, name in ((rows, "_row"), (columns, "_column")):
+        sums = attach_one_row(sums, side.agg(F.count(F.lit(1)).alias(f"{name}s"), F.sum(1 / F.col(name)).alias(f"{name}_parts")))
+    absent = F.when(F.col("_cells") == F.col("_rows") * F.col("_columns"), 0.0).otherwise(F.col("n") - F.col("_seen"))
+    corrected = F.col("_off") - F.least(F.lit(0.5), "_off")
+    yates = corrected * corrected * F.col("n") * F.col("_row_parts") * F.col("_column_parts")
+    chi2 = F.when(F.col("dof") == 1, yates).otherwise(F.col("_sum") + absent)
+    row = attach_one_row(sums, total).withColumn("dof", (F.col("_rows") - 1) * (F.col("_columns") - 1))
+    row = row.select("n", F.coalesce(chi2, F.lit(0.0)).alias("chi2"), "dof")
     p = F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_upper_tail(F.col("chi2"), F.col("dof")))
-    return row.select(F.col("n").cast("long").alias("n"), "chi2", p.alias("p"), "dof")
+    return row.select("n", "chi2", p.alias("p"), "dof")
 
 
 def chi2_test(df: DataFrame, a: str, b: str) -> tuple[DataFrame, DataFrame]:
     """(one-row result n, chi2, p, dof; the observed and expected cells)."""
-    cells = contingency(df, a, b)
-    return chi2_from_cells(cells, a, b), cells
+    return chi2_statistic(df, a, b), contingency(df, a, b)
 
 
 def mann_whitney_test(df: DataFrame, value: str, group: str, alternative: str = "two-sided") -> DataFrame:
@@ -187,7 +202,7 @@ def crosstab(df: DataFrame, a: str, b: str, total: str = "All") -> DataFrame:
     inner = cells.select(a, b, F.col("o").alias("count"))
     row_m = cells.select(a, "row_total").distinct().select(a, F.lit(total).alias(b), F.col("row_total").alias("count"))
     col_m = cells.select(b, "col_total").distinct().select(F.lit(total).alias(a), b, F.col("col_total").alias("count"))
-    grand = cells.select("n").distinct().select(F.lit(total).alias(a), F.lit(total).alias(b), F.col("n").alias("count"))
+    grand = typed.agg(F.count(F.lit(1)).alias("count")).select(F.lit(total).alias(a), F.lit(total).alias(b), "count")
     return inner.unionByName(row_m).unionByName(col_m).unionByName(grand).select(
         a, b, F.col("count").cast("long").alias("count")
     )

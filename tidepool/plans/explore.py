@@ -94,7 +94,7 @@ def bivariate_categorical(train: DataFrame, flags: Sequence[str], category: str,
     parts = []
     for flag in flags:
         rate = charts.group_rate(train, flag, category)
-        chi, _ = hypothesis.chi2_test(train, category, flag)
+        chi = hypothesis.chi2_statistic(train, category, flag)
         mw = hypothesis.mann_whitney_test(train, target, flag)
         tests = attach_one_row(
             chi.select("chi2", F.col("p").alias("chi2_p"), "dof"),

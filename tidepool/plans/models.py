@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions.stats import f_test_p_value
 from tidepool.operators import ranks
+from tidepool.operators.hypothesis import pearson_r
 from tidepool.operators.joins import attach_one_row
 from tidepool.plans.property import PROPERTY_SPLIT_SQL, min_max_scale, split_from, train_from
 from tidepool.sources.tables import load
@@ -153,7 +154,10 @@ def prediction(coef: Sequence[float], features: Sequence[str]):
 
 def significance(df: DataFrame, features: Sequence[str], target: str = TARGET) -> DataFrame:
     """R-squared, F statistic and its p-value of a least-squares fit with an
-    intercept, plus the coefficients (intercept first)."""
+    intercept, plus the coefficients (intercept first).
+
+    R-squared is null for a constant target; the test is null then, and for too
+    few rows. A perfect fit has no F statistic, but a p-value of 0."""
     n, g = gram_matrix(df, features, target)
     coef = solve(g, range(1, len(features) + 1))
     kept = df.where(F.greatest(*[F.col(c).isNull() for c in [*features, target]]) == F.lit(False))
@@ -164,37 +168,38 @@ def significance(df: DataFrame, features: Sequence[str], target: str = TARGET) -
         F.sum((y - F.col("_mean")) ** 2).alias("tss"),
     )
     k = len(features)
-    r2 = F.lit(1.0) - F.col("sse") / F.col("tss")
+    r2 = F.lit(1.0) - F.try_divide("sse", "tss")
     out = row.select(
         F.lit(n).cast("long").alias("n"),
         F.lit(k).cast("int").alias("k"),
         r2.alias("r2"),
     )
-    f_stat = (F.col("r2") / k) / ((F.lit(1.0) - F.col("r2")) / (F.col("n") - k - 1))
+    enough = F.col("r2").isNotNull() & (F.col("n") > k + 1)
+    f_stat = F.try_divide(F.col("r2") * (F.col("n") - k - 1), (F.lit(1.0) - F.col("r2")) * k)
     coef_lit = F.array(*[F.lit(float(c)) for c in coef]).cast(T.ArrayType(T.DoubleType()))
     return out.select(
         "n",
         "k",
         "r2",
-        f_stat.alias("f_stat"),
-        f_test_p_value(F.col("r2"), F.col("n"), F.lit(k)).alias("p"),
+        F.when(enough, f_stat).alias("f_stat"),
+        F.when(enough, f_test_p_value(F.col("r2"), F.col("n"), F.lit(k))).alias("p"),
         coef_lit.alias("coef"),
     )
 
 
 def select_kbest(df: DataFrame, features: Sequence[str], target: str = TARGET, k: int = 2) -> DataFrame:
     """Univariate F score r^2 / (1 - r^2) * (n - 2) of every feature; the k
-    largest are selected (ties to the earlier feature)."""
+    largest are selected (ties to the earlier feature). A constant feature has
+    no score, one on a straight line with the target an infinite one."""
     kept = df.where(F.greatest(*[F.col(c).isNull() for c in [*features, target]]) == F.lit(False))
     row = kept.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.corr(F.col(c).cast("double"), F.col(target).cast("double")).alias(f"r{i}") for i, c in enumerate(features)],
-        *[F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(features)],
+        *[pearson_r(c, target).alias(f"r{i}") for i, c in enumerate(features)],
     )
     structs = []
     for i, c in enumerate(features):
         r = F.col(f"r{i}")
-        f = F.when(F.col(f"s{i}") > 0, F.try_divide(r * r, F.lit(1.0) - r * r) * (F.col("n") - 2))
+        f = F.when(r * r == 1, float("inf")).otherwise(F.try_divide(r * r, F.lit(1.0) - r * r) * (F.col("n") - 2))
         structs.append(F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"), f.alias("f_score")))
     scores = row.select(F.inline(F.array(*structs)))
     # The feature list is small and fixed by the caller: rank it in one task.
