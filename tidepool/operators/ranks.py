@@ -5,10 +5,10 @@ A plain ``Window.orderBy`` puts every row of a group into one task, and
 fail when one group holds a large share of the data. Here each group is first
 reduced to its distinct values with their counts (a partial aggregation, so
 repeats are combined map-side), the distinct values are split into value-range
-buckets using approximate-quantile boundaries, running counts are computed
-inside each bucket by a window over (group, bucket), and the totals of earlier
-buckets are added. The boundaries only affect balance; positions, ranks and
-quantiles are exact.
+buckets, running counts are computed inside each bucket by a window over
+(group, bucket), and the totals of earlier buckets are added. The number of
+buckets grows with the distinct values, so that no task does. Where buckets
+begin only affects balance; positions, ranks and quantiles are exact.
 
 Positions are 0-based in ascending order. A distinct value ``v`` with count
 ``cnt`` covers positions ``start .. start + cnt - 1``, so its average rank
@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _G = "_grp"
+#: Distinct values that a window takes at a time, on average.
+PER_BUCKET = 50_000
 
 
 def value_counts_by(
@@ -34,23 +36,31 @@ def value_counts_by(
     return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(*aggs)
 
 
-def positions(
-    counts: DataFrame, value: str, by: Sequence[str] = (), buckets: int = 64, accuracy: int = 1000
-) -> DataFrame:
+def bucket_bounds(counts: DataFrame, value: str, keys: Sequence[str], per_bucket: int) -> DataFrame:
+    """Per group, values that cut it into buckets of about ``per_bucket`` distinct values.
+
+    They are the values whose hash is a multiple of ``per_bucket``, in order as
+    ``_bounds``; ``_heads`` has the first of every ``_step`` of them."""
+    chosen = F.when(F.pmod(F.xxhash64(value), F.lit(per_bucket)) == 0, F.col(value))
+    bounds = counts.groupBy(*keys).agg(F.array_sort(F.collect_list(chosen)).alias("_bounds"))
+    step = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size("_bounds"))).cast("int"))
+    heads = F.filter("_bounds", lambda _, i: i % F.col("_step") == 0)
+    return bounds.withColumn("_step", step).withColumn("_heads", heads)
+
+
+def positions(counts: DataFrame, value: str, by: Sequence[str] = (), per_bucket: int = PER_BUCKET) -> DataFrame:
     """Add ``start`` (first 0-based position) and ``n`` (group size) to a table
     of distinct values with their counts ``cnt``, one row per (by, value)."""
     keys = list(by)
     if not keys:
         counts = counts.withColumn(_G, F.lit(0))
         keys = [_G]
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value), probs, accuracy).alias("_b")
-    )
-    v = F.col(value)
-    bucketed = counts.join(bounds, keys).withColumn(
-        "_bk", F.size(F.filter(F.col("_b"), lambda b: b < v))
-    ).drop("_b")
+    v, step = F.col(value), F.col("_step")
+    # Bounds below a value: those before its stretch of bounds, and those inside it.
+    before = F.greatest(F.lit(0), F.size(F.filter("_heads", lambda b: b < v)) - 1) * step
+    inside = F.size(F.filter(F.slice("_bounds", before + 1, step), lambda b: b < v))
+    bucketed = counts.join(bucket_bounds(counts, value, keys, per_bucket), keys)
+    bucketed = bucketed.withColumn("_bk", before + inside).drop("_bounds", "_heads", "_step")
     within = Window.partitionBy(*keys, "_bk").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -117,10 +127,10 @@ def quantiles_from_positions(
         return F.floor(x["t"]).between(start, end) | F.ceil(x["t"]).between(start, end)
 
     v = F.col(value)
-    rows = pos.select(*by, "n", "start", "cnt", value, F.explode(F.filter(targets, hit)).alias("x"))
-    lo_hit = F.floor(F.col("x.t")).between(start, end)
-    hi_hit = F.ceil(F.col("x.t")).between(start, end)
-    picked = rows.groupBy(*by, "n", F.col("x.p").alias("p"), F.col("x.t").alias("t")).agg(
+    rows = pos.select(*by, "n", "start", "cnt", value, F.explode(F.filter(targets, hit)).alias("_at"))
+    lo_hit = F.floor(F.col("_at.t")).between(start, end)
+    hi_hit = F.ceil(F.col("_at.t")).between(start, end)
+    picked = rows.groupBy(*by, "n", F.col("_at.p").alias("p"), F.col("_at.t").alias("t")).agg(
         F.max(F.when(lo_hit, v)).alias("_lo"), F.max(F.when(hi_hit, v)).alias("_hi")
     )
     frac = F.col("t") - F.floor(F.col("t"))

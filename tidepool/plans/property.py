@@ -21,7 +21,7 @@ from tidepool.operators.joins import attach_one_row, decode_lookups
 from tidepool.operators.missing import drop_based_on_pct, fill_by_column, handle_missing_values
 from tidepool.session import input_dir, job_dir
 from tidepool.sources import store
-from tidepool.sources.tables import load
+from tidepool.sources.tables import load, nan_to_null, read_table
 
 # The seven lookup kinds of the tax roll, in output order.
 LOOKUP_KINDS = [
@@ -49,9 +49,11 @@ def extract(properties: DataFrame, transactions: DataFrame, codes: DataFrame, ye
     """One row per property and sale of ``year`` with its type descriptions.
 
     Sales are reduced to the latest date per (parcel, logerror) before the
-    year test; properties without coordinates are filtered at the scan.
+    year test. Sales of earlier years can't be the latest of a pair that passes
+    it, so they are left out at the scan.
     """
-    sales = latest_sales(transactions).where(F.col("transactiondate").startswith(year))
+    sales = latest_sales(transactions.where(F.col("transactiondate") >= year))
+    sales = sales.where(F.col("transactiondate").startswith(year))
     props = properties.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     joined = props.join(sales, "parcelid", "inner")
     decoded = decode_lookups(joined, codes, LOOKUP_KINDS)
@@ -64,8 +66,13 @@ def extract(properties: DataFrame, transactions: DataFrame, codes: DataFrame, ye
 
 
 def property_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Property records with coordinates, sales and type codes.
+
+    The coordinates are tested before NaN becomes null, or the test would not
+    reach the Parquet scan."""
+    located = read_table(spark, folder, "property_records").where("latitude is not null and longitude is not null")
     return (
-        load(spark, folder, "property_records"),
+        nan_to_null(located),
         load(spark, folder, "parcel_transactions"),
         load(spark, folder, "type_codes"),
     )
