@@ -89,8 +89,9 @@ def repeated_runs(df: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_
         tail = suffixes.select("row", (F.col("line") + size).alias("end"), F.col("rank").alias("tail"))
         named = own.join(head, ["row", "start"]).join(tail, ["row", "end"]).withColumn("length", length)
         interval = ["length", "head", "tail"]
+        # Saved before they are joined back, so that Spark can split the join at a very common run.
         first = named.groupBy(*interval).agg(F.min(F.struct("id", "row", "start")).alias("first"), F.count("*").alias("n"))
-        copies = named.join(first.where("n > 1"), interval)
+        copies = named.join(save(first.where("n > 1")), interval)
         later.append(save(copies.where(F.struct("id", "row", "start") > F.col("first")).select("row", "start", "end")))
         if 2 * size <= longest:
             further = Window.partitionBy("row").orderBy("line").rangeBetween(size, size)
