@@ -1,10 +1,12 @@
-"""Daily sales forecasts per store, with a test on the last weeks of the data."""
+"""Daily sales of stores over time: their weekly and yearly rhythm, and forecasts
+with a test on the last weeks of the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.autocorrelation import autocorrelation
 from tidepool.operators.joins import attach_one_row
 from tidepool.plans.retail import clean_from, store_daily
 from tidepool.session import job_dir
@@ -60,3 +62,8 @@ def store_sales_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     dated = attach_one_row(daily, daily.agg(F.max("day").alias("_end")))
     store.write_version(forecast_daily(dated, F.col("_end")), f"{out}/forecast")
     return backtest(daily)
+
+
+def store_sales_autocorrelation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How each store's daily units correlate with its own units 1 to 365 days later."""
+    return autocorrelation(store_daily(clean_from(spark, folder)), "store_id", "day", "units")

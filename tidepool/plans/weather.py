@@ -9,7 +9,7 @@ the value counts report the text exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import month_end
@@ -98,6 +98,30 @@ def seasonal_precip(weather: DataFrame) -> DataFrame:
     )
 
 
+def spells(weather: DataFrame) -> DataFrame:
+    """Dry and wet spells per station: runs of consecutive days of one kind.
+
+    A day is wet if any of its reports has precipitation, and dry if none has but
+    one measured it. Other days, and days without a report, end a spell. ``longest``
+    marks the station's longest spells of each kind, all of them if several tie."""
+    measured = weather.where(F.col("precipitation").isNotNull())
+    days = measured.groupBy("station_id", F.to_date("date").alias("day")).agg(
+        F.when(F.max("precipitation") > 0, "wet").otherwise("dry").alias("kind"),
+        F.sum("precipitation").alias("precipitation"),
+    )
+    kind = Window.partitionBy("station_id", "kind")
+    # Consecutive days of a kind are as many days past their position among its days.
+    run = F.date_sub("day", F.row_number().over(kind.orderBy("day")))
+    runs = days.withColumn("run", run).groupBy("station_id", "kind", "run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("precipitation").alias("precipitation"),
+    )
+    longest = F.col("days") == F.max("days").over(kind)
+    return runs.select("station_id", "first_day", "last_day", "kind", "days", "precipitation", longest.alias("longest"))
+
+
 def value_counts(weather: DataFrame) -> DataFrame:
     """Reports per stored label text, most frequent first (ties by text)."""
     return (
@@ -128,6 +152,10 @@ def seasonal_precip_job(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal_precip(reports(spark, folder))
 
 
+def weather_spells_job(spark: SparkSession, folder: str) -> DataFrame:
+    return spells(reports(spark, folder))
+
+
 def weather_value_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return value_counts(load(spark, folder, "daily_weather"))
 
@@ -200,3 +228,24 @@ FROM reports WHERE precipitation IS NOT NULL GROUP BY 1
 WEATHER_VALUE_COUNTS_SQL = """
 SELECT weather, count(*) AS count FROM daily_weather WHERE weather IS NOT NULL GROUP BY 1
 """
+
+# A spell starts on a day whose day before is absent or of the other kind.
+WEATHER_SPELLS_SQL = """
+WITH reports AS (
+  SELECT DISTINCT * REPLACE (CASE WHEN NOT isnan(precipitation) THEN precipitation END AS precipitation)
+  FROM daily_weather
+),
+days AS (
+  SELECT station_id, date::DATE AS day, CASE WHEN max(precipitation) > 0 THEN 'wet' ELSE 'dry' END AS kind,
+         sum(precipitation) AS rain
+  FROM reports WHERE precipitation IS NOT NULL GROUP BY 1, 2
+),
+starts AS (
+  SELECT d.*, (b.day IS NULL)::INT AS is_start
+  FROM days d LEFT JOIN days b ON b.station_id = d.station_id AND b.kind = d.kind AND b.day = d.day - 1
+),
+numbered AS (SELECT *, sum(is_start) OVER (PARTITION BY station_id ORDER BY day) AS spell FROM starts)
+SELECT station_id, min(day) AS first_day, max(day) AS last_day, kind, count(*) AS days, sum(rain) AS precipitation,
+       count(*) = max(count(*)) OVER (PARTITION BY station_id, kind) AS longest
+FROM numbered GROUP BY station_id, kind, spell
+"""
