@@ -19,6 +19,7 @@ from tidepool.operators.binning import bin_fixed, quantile_labels
 from tidepool.operators.columns import cast_columns, remove_columns, rename_columns, require_columns, select_by_type, text_columns
 from tidepool.operators.joins import attach_one_row, decode_lookups
 from tidepool.operators.missing import drop_based_on_pct, fill_by_column, handle_missing_values
+from tidepool.operators.nearest import nearest_sales
 from tidepool.session import input_dir, job_dir
 from tidepool.sources import store
 from tidepool.sources.tables import load, nan_to_null, read_table
@@ -476,6 +477,28 @@ def property_model_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return matrix
 
 
+def located(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """Rows with usable coordinates, as ``latitude`` and ``longitude`` in degrees."""
+    degrees = {c: F.col(c) / 1e6 for c in ("latitude", "longitude")}
+    placed = df.withColumns(degrees).where("latitude between -90 and 90 and longitude between -180 and 180")
+    return placed.select("id", "parcelid", "latitude", "longitude", *columns)
+
+
+def property_nearest_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the valuation error of every property, sold or not, by the mean of its five nearest sales."""
+    sales = located(extract_from(spark, folder).where("logerror is not null"), F.col("logerror").alias("value"))
+    homes = located(load(spark, folder, "property_records"))
+    found = nearest_sales(homes, sales, job_dir(spark, "property_nearest_sales"))
+    total = F.aggregate("nearest.value", F.lit(0.0), lambda so_far, x: so_far + x)
+    return found.select(
+        "id",
+        "parcelid",
+        F.col("nearest.id").alias("sale_ids"),
+        F.try_divide(total, F.size("nearest")).alias("mean_logerror"),
+        F.try_element_at("nearest.metres", F.lit(-1)).alias("farthest_m"),
+    )
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 EXTRACT_SQL_CTE = """extract AS (
