@@ -20,7 +20,7 @@ EARTH_METRES = 6_371_000
 #: Halvings of the cube in each step; the smallest cells are 12 m wide.
 LEVELS = range(4, 21, 2)
 #: Cells are split until none holds sales of more places than this.
-CELL_PLACES = 64
+CELL_PLACES = 4
 
 PLACE = ["latitude", "longitude"]
 AXES = ["x", "y", "z"]
