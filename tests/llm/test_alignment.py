@@ -18,6 +18,7 @@ TEXTS = [
     "It's a naïve test, isn't it? 12,345.67 <|endoftext|> </s> <0x41>",
     "a  b\n\nc \n", "\n\n x", "   ", " a", "\t\tif x:\r\n\t\t\treturn 1\r\n", "a\x1cb \x00 c\u00a0d \u2003e",
     "日本語のテキスト、です。\u3000ok", "e\u0301 \u0301x", "👩‍👩‍👧‍👦👍🏽" * 20, "x" * 3000, "It's a naïve test",
+    "It ends with a space ", "\u65e5 ",
 ]
 
 

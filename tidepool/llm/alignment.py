@@ -117,7 +117,8 @@ class PairEncoder(dict):
 
     def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
         a = self.a.encode(word, add_special_tokens=False).ids
-        b = self.b.encode(word.removeprefix(" "))
+        # A space alone ends a text. Without it nothing is left, and nothing gets no token.
+        b = self.b.encode(word.removeprefix(" ")) if word != " " else [self.b.piece_to_id("\u2581")]
         if not word.startswith(" "):
             b = b[1:]  # the space that the tokenizer puts before every text
         wanted = word.encode()
