@@ -62,3 +62,22 @@ def test_segments_do_not_depend_on_the_parts(monkeypatch):
     whole = byte_dedup.segments(texts)
     monkeypatch.setattr(byte_dedup, "PART_BYTES", 300)
     assert all(np.array_equal(a, b) for a, b in zip(whole, byte_dedup.segments(texts), strict=True))
+
+
+def test_each_chunk_sends_its_anchors_once_to_a_bucket(spark):
+    """However the texts were spread before, so that rows don't grow with chunks times partitions."""
+    rng = random.Random(3)
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=300)).encode(), i % 4) for i in range(200)]
+    rows += [(i + 200, text, chunk) for i, text, chunk in rows]
+    docs = spark.createDataFrame(rows, "id long, text binary, chunk long").repartition(16)
+    found = byte_dedup.shared_anchors(docs, 3)
+    assert found.count() == 4 * 3
+
+
+def test_pieces_of_a_bucket_are_compared_like_the_whole(spark, monkeypatch):
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefgh ", k=5000))
+    df = spark.createDataFrame([(1, text), (2, text[100:4000]), (3, "new" + text[2000:])], "doc_id long, text string")
+    monkeypatch.setattr(byte_dedup, "PART_BYTES", 300)
+    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in remove_repeated_strings(df).collect()}
+    assert got == {1: (0, text.encode()), 2: (3900, b""), 3: (3000, b"new")}

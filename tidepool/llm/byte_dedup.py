@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 LENGTH, GRAM = 50, 16
 SPAN = LENGTH - GRAM + 1
 #: Documents of a chunk, and bytes of all texts per bucket of anchors.
-CHUNK_ROWS, BUCKET_BYTES = 256, 16 << 20
+CHUNK_ROWS, BUCKET_BYTES = 1024, 4 << 20
 #: Texts are hashed together up to this many bytes, which take about 80 times the room.
 PART_BYTES = 1 << 19
 
@@ -89,34 +89,39 @@ def by_bucket(anchors: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
 
 
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """Per chunk, the packed anchors that more than one document of all has."""
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for chunk, part in batch.groupby("chunk"):
-                _, _, anchors, _, text = segments(part["text"].tolist())
-                order = np.lexsort((text, anchors))
-                anchors, text = anchors[order], text[order]
-                new = np.r_[True, anchors[1:] != anchors[:-1]][: len(anchors)]
-                first = np.flatnonzero(new)
-                last = np.r_[first[1:], len(anchors)][: len(first)] - 1
-                several = text[first] != text[last]
-                for bucket, own in by_bucket(anchors[first], buckets):
-                    out.append((bucket, chunk, anchors[first][own].tobytes(), several[own].tobytes()))
-            yield pd.DataFrame(out, columns=["bucket", "chunk", "anchors", "several"])
+    """Per chunk, the packed anchors that more than one document of all has.
+
+    Only their last 32 bits travel. Two that are equal there are both kept, and
+    told apart when their segments are compared."""
+
+    def gather(part: pd.DataFrame) -> pd.DataFrame:
+        out, part = [], part[part["id"].notna()]
+        if len(part):
+            _, _, anchors, _, text = segments(part["text"].tolist())
+            order = np.lexsort((text, anchors))
+            anchors, text = anchors[order], text[order]
+            new = np.r_[True, anchors[1:] != anchors[:-1]][: len(anchors)]
+            first = np.flatnonzero(new)
+            last = np.r_[first[1:], len(anchors)][: len(first)] - 1
+            several = text[first] != text[last]
+            short = anchors[first].astype(np.uint32)
+            for bucket, own in by_bucket(anchors[first], buckets):
+                out.append((bucket, part["chunk"].iloc[0], short[own].tobytes(), np.packbits(several[own]).tobytes()))
+        return pd.DataFrame(out, columns=["bucket", "chunk", "anchors", "several"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        anchors = np.frombuffer(b"".join(rows["anchors"]), np.uint64)
+        anchors = np.frombuffer(b"".join(rows["anchors"]), np.uint32)
         _, which, times = np.unique(anchors, return_inverse=True, return_counts=True)
         shared = times > 1
-        shared[which[np.frombuffer(b"".join(rows["several"]), bool)]] = True
-        ends = np.cumsum(rows["anchors"].str.len() // 8)
+        sizes = rows["anchors"].str.len() // 4
+        several = [np.unpackbits(np.frombuffer(bits, np.uint8), count=n) for bits, n in zip(rows["several"], sizes, strict=True)]
+        shared[which[np.concatenate(several) > 0]] = True
+        ends = np.cumsum(sizes)
         parts = zip(np.split(anchors, ends[:-1]), np.split(shared[which], ends[:-1]), strict=True)
         out = rows[["chunk"]].assign(anchors=[part[keep].tobytes() for part, keep in parts])
         return out[out["anchors"].str.len() > 0]
 
-    sent = docs.mapInPandas(gather, "bucket long, chunk long, anchors binary, several binary")
+    sent = docs.groupBy("chunk").applyInPandas(gather, "bucket long, chunk long, anchors binary, several binary")
     return sent.groupBy("bucket").applyInPandas(meet, "chunk long, anchors binary")
 
 
@@ -133,7 +138,7 @@ def earliest(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
             data = b"".join(texts)
             start, count, anchors, content, text = segments(texts)
             ids = part["id"].to_numpy(np.int64)[text]
-            keep = np.flatnonzero(np.isin(anchors, np.frombuffer(b"".join(known["anchors"]), np.uint64)))
+            keep = np.flatnonzero(np.isin(anchors.astype(np.uint32), np.frombuffer(b"".join(known["anchors"]), np.uint32)))
             keep = keep[np.lexsort((ids[keep], content[keep]))]
             keep = keep[np.r_[True, content[keep][1:] != content[keep][:-1]][: len(keep)]]
             for bucket, own in by_bucket(anchors[keep], buckets):
@@ -148,7 +153,9 @@ def earliest(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
         lengths = np.frombuffer(b"".join(rows["lengths"]), np.uint8).astype(np.int64)
         ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
         data = np.frombuffer(b"".join(map(zlib.decompress, rows["joined"])), np.uint8)
-        _, strings = string_hashes(data)
+        # Hashed piece by piece, each with the bytes that its last strings reach into.
+        pieces = range(0, len(data) - LENGTH + 1, PART_BYTES)
+        strings = np.concatenate([string_hashes(data[at : at + PART_BYTES + LENGTH - 1])[1] for at in pieces])
         start, count = np.cumsum(lengths) - lengths, lengths - LENGTH + 1
         content = joined_hash(joined_hash(strings[start], strings[start + count - 1]), count.astype(np.uint64))
         _, one, which = np.unique(content, return_index=True, return_inverse=True)
@@ -197,10 +204,9 @@ def remove_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str
     )
     size, rows = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count("*")).first()
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(1 + rows // CHUNK_ROWS)))
-    known = docs.where("id is not null")
     buckets = 1 + math.ceil(size / BUCKET_BYTES)
-    # The texts are dealt to chunks alike here and below, so they are shuffled once.
-    found = earliest(docs, shared_anchors(known, buckets), buckets)
+    # All steps take the texts dealt to chunks alike, so they are shuffled once.
+    found = earliest(docs, shared_anchors(docs, buckets), buckets)
 
     def remove(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         out = []
