@@ -13,11 +13,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Timestamps in the tables are naive wall-clock values and date text carries
     GMT, so the session zone is UTC. Adaptive execution re-plans joins and
-    splits skewed shuffle partitions at run time.
+    splits skewed shuffle partitions at run time. It joins small partitions up
+    to 16 MB: rows are packed tightly there, and a task that removes copies or
+    sorts needs some twenty times that in memory.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
     return spark
 
 
