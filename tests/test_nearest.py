@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tidepool.operators.nearest import EARTH_METRES, nearest_sales
+from tidepool.operators.nearest import EARTH_METRES, cell_number, nearest_sales, sales_around, with_cells
 from tidepool.plans import property
 from tidepool.sources.tables import load
 
@@ -84,3 +84,11 @@ def test_every_property_of_the_roll(spark, request, tables):
         assert rows[home].farthest_m == (pytest.approx(metres[-1], abs=1e-3) if metres else None)
         if all(len(errors[i]) == 1 for i in ids) and ids:
             assert rows[home].mean_logerror == pytest.approx(sum(errors[i][0] for i in ids) / len(ids))
+
+
+def test_homes_of_a_cell_share_its_sales(spark):
+    sales = [(i, i, 34.0 + i / 1e7, -118.0, 0.1) for i in range(6)]
+    sold = with_cells(spark.createDataFrame(sales, COLUMNS + ", value double"))
+    pairs = sold.select(cell_number(4).alias("home_cell"), cell_number(4).alias("sale_cell")).distinct()
+    around = sales_around(pairs, sold, 4).collect()
+    assert [sorted(s.id for s in row.sold) for row in around] == [[0, 1, 2, 3, 4, 5]]

@@ -26,9 +26,9 @@ PLACE = ["latitude", "longitude"]
 AXES = ["x", "y", "z"]
 
 
-def metres_between(lat1, lon1, lat2, lon2) -> Column:
+def metres_between(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance of two places given in degrees (haversine formula)."""
-    half = lambda a, b: F.pow(F.sin(F.radians(F.col(b) - F.col(a)) / 2), 2)
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
     h = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
     return 2 * EARTH_METRES * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
@@ -47,6 +47,18 @@ def cell_at(level: int, axis: str) -> Column:
     return F.shiftright(axis, LEVELS[-1] - level)
 
 
+def cell_number(level: int) -> Column:
+    """One number for a place's cell, a third of the size of its three."""
+    x, y, z = (cell_at(level, a) for a in AXES)
+    return F.shiftleft(x, 2 * LEVELS[-1]) + F.shiftleft(y, LEVELS[-1]) + z
+
+
+def sides_of(cell: str) -> list[Column]:
+    """The three numbers that :func:`cell_number` has put into one."""
+    last = F.lit((1 << LEVELS[-1]) - 1)
+    return [F.shiftright(cell, n * LEVELS[-1]).bitwiseAND(last) for n in (2, 1, 0)]
+
+
 def first_sales(sales: DataFrame, k: int) -> DataFrame:
     """Of each place, all sales that can be among the first ``k`` of other parcels.
 
@@ -67,32 +79,40 @@ def smallest_level(sales: DataFrame) -> int:
 
 
 def near_cells(homes: DataFrame, sales: DataFrame, level: int, k: int) -> DataFrame:
-    """Cells of homes (hx, hy, hz) with the cells (sx, sy, sz) that hold their nearest sales.
+    """Cells of homes (home_cell) with the cells that hold their nearest sales (sale_cell).
 
     ``n`` of ``sales`` is the number of parcels to count in a cell. A cell is
     left out if it is farther away than cells with ``k + 1`` parcels reach, so
     at least ``k`` sales of other parcels are nearer for any home."""
     pairs, above = None, 0
     for now in [n for n in LEVELS if n <= level]:
-        at = lambda side, now=now, above=above: [cell_at(now, a).alias(f"{side}{a}") for a in AXES] + [
-            cell_at(above, a).alias(f"above_{side}{a}") for a in AXES
-        ]
-        own, other = homes.select(*at("h")).distinct(), sales.groupBy(*at("s")).agg(F.sum("n").alias("n"))
-        up_h, up_s = ([f"above_{side}{a}" for a in AXES] for side in "hs")
+        own = homes.select(cell_number(now).alias("home_cell"), cell_number(above).alias("above_home")).distinct()
+        other = sales.groupBy(cell_number(now).alias("sale_cell"), cell_number(above).alias("above_sale")).agg(F.sum("n").alias("n"))
         if pairs is None:  # one cell holds everything
-            pairs = own.select(*up_h, *[F.col(h).alias(s) for h, s in zip(up_h, up_s, strict=True)]).distinct()
-        gaps = [F.abs(F.col(f"h{a}") - F.col(f"s{a}")) for a in AXES]
+            pairs = own.select("above_home", F.col("above_home").alias("above_sale")).distinct()
+        found = pairs.join(own, "above_home").join(other, "above_sale").select("home_cell", "sale_cell", "n")
+        # Distances follow from the cells, so they are worked out after the shuffle.
+        found = found.repartition("home_cell")
+        gaps = [F.abs(h - s) for h, s in zip(sides_of("home_cell"), sides_of("sale_cell"), strict=True)]
         least = sum((F.greatest(gap - 1, F.lit(0)) * F.greatest(gap - 1, F.lit(0)) for gap in gaps), F.lit(0))
         most = sum(((gap + 1) * (gap + 1) for gap in gaps), F.lit(0))
-        cells = [f"{side}{a}" for side in "hs" for a in AXES]
-        found = pairs.join(own, up_h).join(other, up_s).select(*cells, "n", least.alias("least"), most.alias("most"))
-        home = ", ".join(cells[:3])
-        found = found.withColumn("within", F.expr(f"sum(n) over (partition by {home} order by most)"))
-        reach = F.expr(f"min(if(within > {k}, most, null)) over (partition by {home})")
+        found = found.withColumns({"least": least, "most": most})
+        found = found.withColumn("within", F.expr("sum(n) over (partition by home_cell order by most)"))
+        reach = F.expr(f"min(if(within > {k}, most, null)) over (partition by home_cell)")
         found = found.withColumn("reach", reach).where("reach is null or least <= reach")
-        pairs = found.select(*[F.col(c).alias(f"above_{c}") for c in cells])
+        pairs = found.select(F.col("home_cell").alias("above_home"), F.col("sale_cell").alias("above_sale"))
         above = now
-    return pairs.toDF(*cells)
+    return pairs.toDF("home_cell", "sale_cell")
+
+
+def sales_around(pairs: DataFrame, sold: DataFrame, level: int) -> DataFrame:
+    """One row per cell of homes, with the sales of all cells that it is paired with.
+
+    All homes in a cell use the same row, so sales are shuffled once per cell."""
+    own = F.collect_list(F.struct(*PLACE, "id", "value", "parcelid")).alias("sold")
+    return pairs.join(sold.groupBy(cell_number(level).alias("sale_cell")).agg(own), "sale_cell").groupBy("home_cell").agg(
+        F.flatten(F.collect_list("sold")).alias("sold")
+    )
 
 
 def nearest_sales(homes: DataFrame, sales: DataFrame, table: str, k: int = 5) -> DataFrame:
@@ -118,11 +138,13 @@ def nearest_sales(homes: DataFrame, sales: DataFrame, table: str, k: int = 5) ->
 
     level = smallest_level(sold)
     pairs = keep(near_cells(places, cells, level, k), "pairs")
-    at = lambda df, side: df.withColumns({f"{side}{a}": cell_at(level, a) for a in AXES}).drop(*AXES)
-    other = at(sold, "s").withColumnsRenamed({"latitude": "sold_latitude", "longitude": "sold_longitude"})
-    compared = at(places, "h").join(pairs, ["hx", "hy", "hz"]).join(other, ["sx", "sy", "sz"])
-    metres = metres_between("latitude", "longitude", "sold_latitude", "sold_longitude").alias("metres")
-    near = compared.groupBy(*PLACE).agg(F.sort_array(F.collect_list(F.struct(metres, "id", "value", "parcelid"))).alias("near"))
+    compared = places.withColumn("home_cell", cell_number(level)).join(sales_around(pairs, sold, level), "home_cell")
+
+    def with_distance(sale: Column) -> Column:
+        metres = metres_between(F.col("latitude"), F.col("longitude"), sale["latitude"], sale["longitude"])
+        return F.struct(metres.alias("metres"), *[sale[c].alias(c) for c in ("id", "value", "parcelid")])
+
+    near = compared.select(*PLACE, F.sort_array(F.transform("sold", with_distance)).alias("near"))
     # No home needs sales beyond the first one of the k + 1st parcel.
     last = f"array_position(near.parcelid, try_element_at(array_distinct(near.parcelid), {k + 1}))"
     near = keep(near.withColumn("near", F.expr(f"slice(near, 1, coalesce({last}, size(near)))")), "nearest")
