@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import random
 
 import pytest
 
 from tidepool.llm import jaccard
 from tidepool.llm.components import components
+from tidepool.session import job_dir
 
 
 def test_components_of_paths_stars_and_loops(spark):
@@ -61,3 +63,14 @@ def test_repeated_and_missing_ids(spark):
     assert got == [(0, 0, 0, True), (0, 1, 2, False), (1, 1, 0, True), (1, 1, 2, False), (1, 1, 2, True)]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.near_duplicates(empty).count() == 0
+
+
+def test_signatures_and_token_sets_are_deleted_after_use(spark):
+    folders = lambda: set(glob.glob(job_dir(spark, "llm").removeprefix("file:") + "/*"))
+    before = folders()
+    rows = [(i, f"a b c d e f g h i j k l m n o p q r s t u v w x y z {i % 3}") for i in range(9)]
+    out = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = folders() - before
+    columns = {c for folder in left for c in spark.read.parquet(folder).columns}
+    assert "node" in columns and not columns & {"signature", "tokens"}
+    assert [r.n_links for r in out.collect()] == [8] * 9

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
-from tidepool.llm.scratch import save
+from tidepool.llm.scratch import release, save
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -252,7 +252,10 @@ def near_duplicates(
     ``n_links`` (other rows with at least the threshold's Jaccard similarity,
     copies included) and ``kept`` (true for one row of each group). Null, empty
     and blank texts are similar to nothing and always kept. Rows that share an
-    id are still rows of their own; other columns are left out."""
+    id are still rows of their own; other columns are left out.
+
+    Saved signatures and token sets are as large as the texts, so each is
+    deleted as soon as nothing needs it."""
     runs = sampling(threshold, recall)
     n_hashes = runs[-1][-1][-1] + 1
     kind = df.schema[id_col].dataType.simpleString()
@@ -287,9 +290,15 @@ def near_duplicates(
         .agg(F.count("*").alias("copies"), F.min("row").alias("row"), F.min("signature").alias("signature"), first)
     )
 
+    rows_of = save(signed.drop("row", "signature"))
+    release(signed)
+
     met = save(buckets_of(signatures.select("node", "signature"), runs))
-    wanted = signatures.join(met.select("node").distinct(), "node", "left_semi").select("row", "node", "copies")
-    texts = rows.select("row", "text").join(wanted, "row").dropDuplicates(["node"])
+    nodes = save(signatures.drop("signature"))
+    release(signatures)
+    wanted = nodes.join(met.select("node").distinct(), "node", "left_semi").select("row", "node", "copies")
+    # The join deals the texts by row, so with it among the keys they are not shuffled again.
+    texts = rows.select("row", "text").join(wanted, "row").dropDuplicates(["row", "node"])
     sets = save(
         texts.select("node", "copies", "text").mapInPandas(tokens, "node binary, copies long, tokens binary")
     )
@@ -297,24 +306,22 @@ def near_duplicates(
 
     members = groups.select(F.col("component").alias("bucket"), "node", F.lit(False).alias("main"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("others"), F.lit(0).cast("long").alias("mains"))
-    links = compare(tiles(members, sizes), sets, threshold, count_links=True).groupBy("node").agg(F.sum("n").alias("n"))
+    links = compare(tiles(members, sizes), sets, threshold, count_links=True)
+    links = save(links.groupBy("node").agg(F.sum("n").alias("n")))
+    release(sets)
 
-    classes = signatures.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = classes.groupBy("component").agg(F.min("first").alias("head"))
     classes = (
         classes.join(heads, "component")
         .join(links, "node", "left")
         .select("node", "head", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
     )
-    return (
-        signed.select("id", "place", "node")
-        .join(classes, "node", "left")
-        .select(
-            F.col("id").alias(id_col),
-            F.when(F.col("head").isNull(), F.col("id")).otherwise(F.col("head.id")).alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            F.coalesce(F.col("place") == F.col("head.place"), F.lit(True)).alias("kept"),
-        )
+    return rows_of.join(classes, "node", "left").select(
+        F.col("id").alias(id_col),
+        F.when(F.col("head").isNull(), F.col("id")).otherwise(F.col("head.id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.col("place") == F.col("head.place"), F.lit(True)).alias("kept"),
     )
 
 
