@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +45,10 @@ def test_change_log_turns_the_old_log_into_the_new_one(spark, odd):
     replaced = log.join(changes.where("change = 'changed'"), "sale_id", "left_anti").unionByName(changes.select(*log.columns))
     merged = retail.sales_upsert_job(spark, odd).drop("source")
     assert replaced.exceptAll(merged).count() == merged.exceptAll(replaced).count() == 0
+
+
+def test_distinct_sales_are_counted_after_a_shuffle(spark, odd):
+    plan = retail.sales_quality_job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    keys = ", ".join(rf"{column}#\d+L?" for column in retail.SALE_COLUMNS)
+    dealt = re.search(rf"Exchange hashpartitioning\({keys}, \d+\), REPARTITION_BY_COL.*", plan, re.S)
+    assert dealt and "Aggregate(keys=[sale_id" not in dealt.group()

@@ -286,7 +286,9 @@ def quality_report(sales: DataFrame, item_ids: DataFrame, store_ids: DataFrame)
         F.count_if(F.col("item").isNotNull() & F.col("_known_item").isNull()).alias("unknown_item"),
         F.count_if(F.col("store").isNotNull() & F.col("_known_store").isNull()).alias("unknown_store"),
     )
-    distinct = sales.select(*SALE_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    # Dealt to tasks first, as nearly all sales differ and would fill the memory of a task that scans many.
+    dealt = sales.select(*SALE_COLUMNS).repartition(*SALE_COLUMNS)
+    distinct = dealt.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     return attach_one_row(totals, distinct).select(
         "rows",
         "distinct_rows",
