@@ -18,6 +18,7 @@ from tidepool.functions.dates import month_end, parse_sale_date, weekday_name
 from tidepool.operators.joins import attach_one_row
 from tidepool.operators.ranks import average_rank
 from tidepool.operators.resample import resample
+from tidepool.operators.spread import spread
 from tidepool.operators.topk import best_per_group
 from tidepool.session import input_dir, job_dir
 from tidepool.sources import feed as feedsrc
@@ -43,11 +44,14 @@ def upsert_sales(log: DataFrame, feed_records: DataFrame) -> DataFrame:
     """Newest version of every sale: the feed's if it has one, else the log's.
 
     Rows of the log that share a sale id are copies and count once. The log
-    loses the feed's sales in an anti-join and its copies in a hash
-    aggregation, both by sale id, so it is shuffled once and never sorted to
-    find a winner."""
+    loses the feed's sales in a join and its copies in a hash aggregation, both
+    by sale id, so it is shuffled once and never sorted to find a winner. The
+    larger the log, the more tasks share it; an anti-join would be moved ahead
+    of that shuffle, into fewer tasks."""
     feed = newest_feed_versions(feed_records)
-    kept = log.select(*SALE_COLUMNS).join(feed.select("sale_id"), "sale_id", "left_anti").distinct()
+    newer = feed.select("sale_id", F.lit(True).alias("_newer"))
+    old, newer = spread(log.select(*SALE_COLUMNS), "sale_id", beside=newer)
+    kept = old.join(newer, "sale_id", "left").where(F.col("_newer").isNull()).drop("_newer").distinct()
     return kept.withColumn("source", F.lit("log")).unionByName(feed.withColumn("source", F.lit("feed")))
 
 
