@@ -378,7 +378,7 @@ def clean_store_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the combined sales and return them in time order; sales with
     unreadable dates go to a quarantine table beside the clean one."""
     clean, _ = save_clean_and_quarantine(spark, folder, job_dir(spark, "clean_store"))
-    return clean.orderBy("sale_date", "sale_id")
+    return spread(clean, "sale_date", "sale_id", ordered=True).orderBy("sale_date", "sale_id")
 
 
 def sales_date_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
