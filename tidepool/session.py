@@ -15,12 +15,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     GMT, so the session zone is UTC. Adaptive execution re-plans joins and
     splits skewed shuffle partitions at run time. It joins small partitions up
     to 16 MB: rows are packed tightly there, and a task that removes copies or
-    sorts needs some twenty times that in memory.
+    sorts needs some twenty times that in memory. Files are read in pieces of
+    up to 16 MB for the same reason: a shuffle to more than 200 tasks keeps a
+    piece's rows in memory, and Parquet packs them tightly.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
     return spark
 
 
